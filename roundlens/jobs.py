@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundlens.operators import features as FT
 from roundlens.operators import kills as K
+from roundlens.operators import metrics as M
 from roundlens.operators import timeline as T
+from roundlens.plans import analytics as A
 from roundlens.plans import snapshots as S
 from roundlens.sources import csv_io, scans
 from roundlens.sources.scans import Telemetry
@@ -216,3 +219,99 @@ def excluded_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tel, tl = _kill_stage(spark, data_dir)
     return S.telemetry_quality_report(tel, tl)
+
+
+# --- analytics -------------------------------------------------------------
+
+
+def empirical_win_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.empirical_win_rate_by_state(match_dataset_frame(spark, data_dir))
+
+
+def side_win_rate_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    tel = Telemetry(spark, data_dir)
+    intervals = T.round_intervals(tel.round_ends(), tel.round_starts())
+    return A.side_win_rate_by_map(intervals, tel.kept_matches())
+
+
+def plant_site_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    tel, tl = _kill_stage(spark, data_dir)
+    return A.plant_site_outcomes(tl.plants, tl.intervals, tel.kept_matches())
+
+
+def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    tel, tl = _kill_stage(spark, data_dir)
+    return A.player_match_stats(S.live_kills(tel, tl))
+
+
+def weapon_kill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weapon_kill_counts(match_dataset_frame(spark, data_dir))
+
+
+def round_time_left_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.round_time_left_quantiles(match_dataset_frame(spark, data_dir))
+
+
+# --- metrics on fixed scores -----------------------------------------------
+
+
+def scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows scored with the fixed, model-free win score."""
+    return M.scored_snapshots(match_dataset_frame(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.roc_auc(scored_snapshots(spark, data_dir))
+
+
+def f1_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.f1_score(scored_snapshots(spark, data_dir))
+
+
+def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.selection_metrics(scored_snapshots(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.classification_report(scored_snapshots(spark, data_dir))
+
+
+def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = scored_snapshots(spark, data_dir)
+    return M.metrics_table(M.classification_report(rows), M.roc_auc(rows))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.probability_calibration(scored_snapshots(spark, data_dir))
+
+
+def best_trial(spark: SparkSession, data_dir: str, metric: str = "balanced_accuracy") -> DataFrame:
+    trials = M.threshold_trials(scored_snapshots(spark, data_dir))
+    best = M.best_trial(trials, metric)
+    return best.select(F.col("trial").cast("int"), "threshold", F.col(metric).alias("score"))
+
+
+# --- features --------------------------------------------------------------
+
+
+def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.label_encode(match_dataset_frame(spark, data_dir))
+
+
+def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    features, _ = FT.training_feature_table(match_dataset_frame(spark, data_dir))
+    return features
+
+
+def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.train_val_split(training_feature_table(spark, data_dir))
+
+
+def grouped_train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FT.grouped_train_val_split(training_feature_table(spark, data_dir))
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = train_val_split(spark, data_dir)
+    train = split.where(F.col("split") == F.lit("train")).drop("split")
+    return FT.stratified_folds(train)

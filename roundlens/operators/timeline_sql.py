@@ -51,7 +51,7 @@ clock AS (
 alive AS (
     SELECT demo_file, tick, team_num,
         CASE team_num WHEN 2 THEN 'T' WHEN 3 THEN 'CT' END AS team_name,
-        CAST(count_if(is_alive) AS BIGINT) AS alive_count
+        CAST(count_if(coalesce(is_alive, false)) AS BIGINT) AS alive_count
     FROM pt WHERE team_num IS NOT NULL
     GROUP BY demo_file, tick, team_num
 ),

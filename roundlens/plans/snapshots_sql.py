@@ -50,27 +50,27 @@ TELEMETRY_QUALITY_REPORT_SQL = DEATH_REASONS_CTES + """,
 dc AS (
     SELECT r.demo_file,
         count(*) AS deaths_total,
-        count_if(reason = 'no_attacker') AS no_attacker,
-        count_if(reason = 'before_first_round') AS before_first_round,
-        count_if(reason = 'after_last_end') AS after_last_end,
-        count_if(reason = 'between_rounds') AS between_rounds,
-        count_if(reason IS NULL) AS kept_kills,
-        count_if(reason IS NULL AND NOT EXISTS (
-            SELECT 1 FROM clock c WHERE c.demo_file = r.demo_file AND c.tick = r.tick)) AS kills_without_clock
+        count_if(coalesce(reason = 'no_attacker', false)) AS no_attacker,
+        count_if(coalesce(reason = 'before_first_round', false)) AS before_first_round,
+        count_if(coalesce(reason = 'after_last_end', false)) AS after_last_end,
+        count_if(coalesce(reason = 'between_rounds', false)) AS between_rounds,
+        count_if(coalesce(reason IS NULL, false)) AS kept_kills,
+        count_if(coalesce(reason IS NULL AND NOT EXISTS (
+            SELECT 1 FROM clock c WHERE c.demo_file = r.demo_file AND c.tick = r.tick), false)) AS kills_without_clock
     FROM death_reasons r GROUP BY r.demo_file
 ),
 rc AS (
     SELECT demo_file, count(*) AS rounds,
-        count_if(no_start > 0) AS rounds_without_start,
-        count_if(n_end > 1) AS rounds_multi_end
-    FROM (SELECT demo_file, round, count(*) AS n_end, count_if(start_tick IS NULL) AS no_start
+        count_if(coalesce(no_start > 0, false)) AS rounds_without_start,
+        count_if(coalesce(n_end > 1, false)) AS rounds_multi_end
+    FROM (SELECT demo_file, round, count(*) AS n_end, count_if(coalesce(start_tick IS NULL, false)) AS no_start
           FROM intervals GROUP BY demo_file, round)
     GROUP BY demo_file
 ),
 pc AS (
-    SELECT p.demo_file, count_if(NOT EXISTS (
+    SELECT p.demo_file, count_if(coalesce(NOT EXISTS (
         SELECT 1 FROM intervals i WHERE i.demo_file = p.demo_file
-        AND i.start_tick < p.tick AND p.tick <= i.end_tick)) AS plants_outside_round
+        AND i.start_tick < p.tick AND p.tick <= i.end_tick), false)) AS plants_outside_round
     FROM (SELECT DISTINCT * FROM bp) p GROUP BY p.demo_file
 )
 SELECT k.demo_file,
