@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from roundlens.operators import features as FT
 from roundlens.operators import kills as K
 from roundlens.operators import metrics as M
+from roundlens.operators import model as MD
 from roundlens.operators import timeline as T
 from roundlens.plans import analytics as A
 from roundlens.plans import snapshots as S
+from roundlens.plans import training as TR
 from roundlens.sources import csv_io, scans
 from roundlens.sources.scans import Telemetry
 from roundlens.sources.workdir import run_folder
@@ -315,3 +317,92 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     split = train_val_split(spark, data_dir)
     train = split.where(F.col("split") == F.lit("train")).drop("split")
     return FT.stratified_folds(train)
+
+
+# --- model -----------------------------------------------------------------
+
+
+def _fitted(spark: SparkSession, data_dir: str, params: dict | None = None):
+    data = TR.TrainingData.prepare(spark, data_dir)
+    train = data.train().persist()
+    n = train.count()
+    return data, train, n, MD.fit_win_model(train, params, n)
+
+
+def train_classifier(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
+    """Fit the default (or given) model on the training rows; one row describing the fit."""
+    _, train, n, model = _fitted(spark, data_dir, params)
+    auc = MD.auc_of(MD.score(model, train))
+    return auc.select(
+        F.lit(MD.tree_count(model)).cast("int").alias("trees"),
+        F.lit(len(FT.FEATURE_COLUMNS)).cast("int").alias("features"),
+        F.lit(n).cast("long").alias("training_rows"),
+        F.col("auc").alias("train_auc"),
+    )
+
+
+def predict_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    data, _, _, model = _fitted(spark, data_dir)
+    return TR.predictions(model, data.validation())
+
+
+def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    data, _, _, model = _fitted(spark, data_dir)
+    return TR.evaluation(TR.predictions(model, data.validation()))
+
+
+def model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fitted model and codes, load them back and score validation rows with both."""
+    data, _, _, model = _fitted(spark, data_dir)
+    path = run_folder(spark, "model_persist") + "/model"
+    MD.save_model(model, data.codes, path)
+    reloaded, _ = MD.load_model(spark, path)
+    first = MD.score(model, data.validation()).withColumnRenamed("probability", "_in_memory").drop("prediction")
+    both = MD.score(reloaded, first)
+    return both.select(
+        "demo_file", "tick", "user_name", F.col("_in_memory").alias("probability"),
+        F.col("probability").alias("reloaded_probability"),
+    )
+
+
+def top_features(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
+    data, _, _, model = _fitted(spark, data_dir)
+    path = run_folder(spark, "top_features") + "/model"
+    MD.save_model(model, data.codes, path)
+    return MD.top_features(MD.split_counts(spark, path), top_n)
+
+
+def cross_val_score(spark: SparkSession, data_dir: str, params: dict | None = None,
+                    metric: str = "balanced_accuracy", k: int = 5) -> DataFrame:
+    data = TR.TrainingData.prepare(spark, data_dir)
+    folds = FT.stratified_folds(data.train(), k, MD.SEED)
+    return MD.cross_val_score(folds, params, metric, parallelism=k)
+
+
+def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trials table of the training job (10 trials, 5 folds, balanced accuracy)."""
+    return TR.WinModelStore(spark, data_dir).ensure().trials()
+
+
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.baseline_comparison(TR.WinModelStore(spark, data_dir).ensure())
+
+
+def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split, tune, refit, evaluate and save; returns the stored metrics tables."""
+    store = TR.WinModelStore(spark, data_dir).ensure()
+    out = f"{store.root}/metrics"
+    TR.win_model_metrics(store).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def win_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every snapshot of the kept matches with the saved tuned model; stored and returned."""
+    store = TR.WinModelStore(spark, data_dir).ensure()
+    out = run_folder(spark, "win_model_scoring") + "/scored"
+    TR.score_snapshots(spark, store, store.data().dataset).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def round_win_probability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.round_win_probability_timeline(win_model_scoring(spark, data_dir))
