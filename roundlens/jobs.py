@@ -17,11 +17,13 @@ from roundlens.operators import metrics as M
 from roundlens.operators import model as MD
 from roundlens.operators import timeline as T
 from roundlens.plans import analytics as A
+from roundlens.plans import incremental as INC
 from roundlens.plans import snapshots as S
 from roundlens.plans import training as TR
 from roundlens.sources import csv_io, scans
 from roundlens.sources.scans import Telemetry
 from roundlens.sources.workdir import run_folder
+from roundlens.streaming import match_stream as MS
 
 
 def _kill_stage(spark: SparkSession, data_dir: str):
@@ -406,3 +408,23 @@ def win_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_win_probability_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.round_win_probability_timeline(win_model_scoring(spark, data_dir))
+
+
+# --- incremental and streaming ---------------------------------------------
+
+
+def match_dataset_incremental(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh a stored, match-partitioned snapshot table and return its current rows."""
+    return INC.refresh(spark, data_dir, store or run_folder(spark, "match_dataset_incremental") + "/store")
+
+
+def match_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the snapshot stream over everything that has landed, then return its output."""
+    run = run_folder(spark, "match_files_stream")
+    query = MS.start_match_stream(spark, data_dir, f"{run}/snapshots", f"{run}/checkpoint", available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    if not INC._exists(spark, f"{run}/snapshots"):
+        return spark.createDataFrame([], S.MATCH_DATASET_SCHEMA)
+    return MS.read_stream_output(spark, f"{run}/snapshots")

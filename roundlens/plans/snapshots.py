@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roundlens.functions.columns import FUSE_SECONDS, ROUND_SECONDS, side_flag
 from roundlens.operators import kills as K
 from roundlens.operators import timeline as T
+from roundlens.sources.schemas import MATCH_DATASET as MATCH_DATASET_SCHEMA
 from roundlens.sources.schemas import MATCH_DATASET_COLUMNS, SNAPSHOT_COLUMNS
 from roundlens.sources.scans import Telemetry
 

@@ -84,10 +84,17 @@ class Telemetry:
     the matches kept by the folder scan; nothing is read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, suffix: str = REPLAY_SUFFIX):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        suffix: str = REPLAY_SUFFIX,
+        matches: DataFrame | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.suffix = suffix
+        self.matches = matches
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -99,8 +106,11 @@ class Telemetry:
         return self._cache[name]
 
     def kept_matches(self) -> DataFrame:
-        """match_folder_scan over the stored headers."""
-        return match_folder_scan(self.raw("headers"), self.suffix)
+        """match_folder_scan over the stored headers (only ``matches`` when given)."""
+        kept = match_folder_scan(self.raw("headers"), self.suffix)
+        if self.matches is not None:
+            kept = kept.join(self.matches.select("demo_file").distinct(), "demo_file", "left_semi")
+        return kept
 
     def kept_keys(self) -> DataFrame:
         return self.kept_matches().select("demo_file")

@@ -25,10 +25,8 @@ def scale_dir(name: str) -> str:
 def spark():
     session = build_session("local[8]", app_name="roundlens-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="roundlens-test-ckpt-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roundlens-test-ckpt-"))
     yield session
 
 
