@@ -326,8 +326,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str, params: dict | None = None):
     data = TR.TrainingData.prepare(spark, data_dir)
-    train = data.train().persist()
+    train = data.train()
     n = train.count()
+    train = MD.right_sized(train, n).persist()
     return data, train, n, MD.fit_win_model(train, params, n)
 
 

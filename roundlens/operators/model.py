@@ -196,6 +196,19 @@ def auc_of(scored: DataFrame) -> DataFrame:
 
 # --- cross-validation and search -----------------------------------------------
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Fewer partitions for small training sets: one per ``rows_per_partition`` rows.
+
+    Every boosting iteration runs a few Spark jobs; on a small table most of
+    their time is task scheduling, so a handful of rows should not be spread
+    over many tasks. Large tables keep (at least) their partitioning.
+    """
+    wanted = max(1, math.ceil(rows / rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
 
 def cross_val_score(
     folds: DataFrame,
@@ -209,10 +222,10 @@ def cross_val_score(
     the unweighted mean score and the total rows.
     """
     spark = folds.sparkSession
-    folds = folds.persist()
-    k_values = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
     sizes = {r["fold"]: r["n"] for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    k_values = sorted(sizes)
     total = sum(sizes.values())
+    folds = right_sized(folds, total).persist()
     results = _run_fold_fits(folds, [(0, params or {})], k_values, sizes, total, metric, parallelism)
     rows = [(f, sizes[f], results[(0, f)]) for f in k_values]
     mean = sum(s for _, _, s in rows) / len(rows) if rows else None
@@ -250,11 +263,11 @@ def hyperparameter_search(
     if metric not in HIGHER_IS_BETTER:
         raise ValueError(f"unknown metric {metric!r}")
     spark = folds.sparkSession
-    folds = folds.persist()
     cand_rows = candidates.orderBy("trial").collect()
-    k_values = sorted(r["fold"] for r in folds.select("fold").distinct().collect())
     sizes = {r["fold"]: r["n"] for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    k_values = sorted(sizes)
     total = sum(sizes.values())
+    folds = right_sized(folds, total).persist()
     trials = [(r["trial"], {n: r[n] for n in r.asDict() if n != "trial"}) for r in cand_rows]
     results = _run_fold_fits(folds, trials, k_values, sizes, total, metric, parallelism)
     folds.unpersist()

@@ -131,7 +131,7 @@ class WinModelStore:
         trials.write.mode("overwrite").parquet(f"{self.root}/trials")
         trials = spark.read.parquet(f"{self.root}/trials")
         n_train = train.count()
-        train = train.persist()
+        train = MD.right_sized(train, n_train).persist()
         tuned = MD.fit_win_model(train, MD.best_params(trials), n_train)
         baseline = MD.fit_win_model(train, None, n_train)
         train.unpersist()
