@@ -303,7 +303,8 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    features, _ = FT.training_feature_table(match_dataset_frame(spark, data_dir))
+    dataset, codes = TR.stored_dataset_and_codes(spark, data_dir)
+    features, _ = FT.training_feature_table(dataset, codes)
     return features
 
 

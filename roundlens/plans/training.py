@@ -33,6 +33,20 @@ from roundlens.sources.workdir import checkpoint_root, run_folder
 IDS = ["demo_file", "tick", "user_name", "attacker_name"]
 
 
+def stored_dataset_and_codes(spark: SparkSession, data_dir: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The snapshot table and its fitted category codes, each written once.
+
+    Codes are fitted on the snapshot table and then joined back to it once
+    per categorical column; reading a stored copy keeps every one of those
+    branches from re-running the whole snapshot plan.
+    """
+    run = folder or run_folder(spark, "snapshot_features")
+    S.match_dataset(Telemetry(spark, data_dir)).write.mode("overwrite").parquet(f"{run}/dataset")
+    dataset = spark.read.parquet(f"{run}/dataset")
+    FT.label_encode(dataset).write.mode("overwrite").parquet(f"{run}/codes")
+    return dataset, spark.read.parquet(f"{run}/codes")
+
+
 @dataclass
 class TrainingData:
     dataset: DataFrame
@@ -42,10 +56,7 @@ class TrainingData:
     @classmethod
     def prepare(cls, spark: SparkSession, data_dir: str, seed: int = MD.SEED, folder: str | None = None) -> "TrainingData":
         run = folder or run_folder(spark, "training_data")
-        S.match_dataset(Telemetry(spark, data_dir)).write.mode("overwrite").parquet(f"{run}/dataset")
-        dataset = spark.read.parquet(f"{run}/dataset")
-        FT.label_encode(dataset).write.mode("overwrite").parquet(f"{run}/codes")
-        codes = spark.read.parquet(f"{run}/codes")
+        dataset, codes = stored_dataset_and_codes(spark, data_dir, run)
         features, _ = FT.training_feature_table(dataset, codes)
         FT.train_val_split(features, seed).write.mode("overwrite").parquet(f"{run}/features")
         return cls(dataset, codes, spark.read.parquet(f"{run}/features"))
