@@ -22,6 +22,7 @@ from roundlens.plans import snapshots as S
 from roundlens.plans import training as TR
 from roundlens.sources import csv_io, scans
 from roundlens.sources.scans import Telemetry
+from roundlens.sources.schemas import SNAPSHOT_COLUMNS
 from roundlens.sources.workdir import run_folder
 from roundlens.streaming import match_stream as MS
 
@@ -188,6 +189,17 @@ def match_dataset_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.match_dataset(Telemetry(spark, data_dir))
 
 
+def map_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kill snapshots with each match's map name from its header row."""
+    tel = Telemetry(spark, data_dir)
+    return S.with_map(S.kill_snapshots(tel), tel)
+
+
+def snapshot_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 snapshot columns of every joined kill row, before de-duplication."""
+    return S.snapshot_rows(Telemetry(spark, data_dir)).select(*SNAPSHOT_COLUMNS)
+
+
 def match_dataset(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Build the snapshot table, write it as CSV (overwriting) and return its rows.
 
@@ -308,6 +320,11 @@ def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features
 
 
+def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model input only: the 16 encoded features and the label, identifiers removed."""
+    return training_feature_table(spark, data_dir).select(*FT.FEATURE_COLUMNS, FT.LABEL)
+
+
 def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.train_val_split(training_feature_table(spark, data_dir))
 

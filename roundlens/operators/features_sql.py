@@ -34,3 +34,10 @@ JOIN codes a ON a.column_name = 'attacker_team_name' AND a.value IS NOT DISTINCT
 JOIN codes u ON u.column_name = 'user_team_name' AND u.value IS NOT DISTINCT FROM d.user_team_name
 JOIN codes m ON m.column_name = 'map' AND m.value IS NOT DISTINCT FROM d.map
 """
+
+FEATURE_PROJECTION_SQL = f"""
+SELECT attacker_X, attacker_Y, attacker_Z, user_X, user_Y, user_Z, weapon, bomb_site, is_bomb_planted,
+    round_time_left, attacker_alive_count, user_alive_count, attacker_team_name, user_team_name, map,
+    is_pistol_round, t_won_round
+FROM ({TRAINING_FEATURE_TABLE_SQL})
+"""

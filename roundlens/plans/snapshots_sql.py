@@ -10,6 +10,8 @@ SNAPSHOT_COLUMNS_SQL = (
 
 KILL_SNAPSHOTS_SQL = KILL_CTES + "SELECT * FROM snapshots"
 
+SNAPSHOT_PROJECTION_SQL = KILL_CTES + f"SELECT {SNAPSHOT_COLUMNS_SQL} FROM k_all"
+
 KILL_SNAPSHOTS_MASKED_SITE_SQL = KILL_CTES + "SELECT * FROM snapshots_masked"
 
 MATCH_DATASET_SQL = KILL_CTES + "SELECT * FROM dataset"

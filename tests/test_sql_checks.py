@@ -36,6 +36,8 @@ CHECKS = {
     "kill_snapshots": (jobs.kill_snapshots, snapshots_sql.KILL_SNAPSHOTS_SQL),
     "kill_snapshots_masked_site": (jobs.kill_snapshots_masked_site, snapshots_sql.KILL_SNAPSHOTS_MASKED_SITE_SQL),
     "match_dataset": (jobs.match_dataset, snapshots_sql.MATCH_DATASET_SQL),
+    "map_name_join": (jobs.map_name_join, snapshots_sql.MATCH_DATASET_SQL),
+    "snapshot_projection": (jobs.snapshot_projection, snapshots_sql.SNAPSHOT_PROJECTION_SQL),
     "snapshot_csv_roundtrip": (jobs.snapshot_csv_roundtrip, snapshots_sql.MATCH_DATASET_SQL),
     "match_dataset_incremental": (jobs.match_dataset_incremental, snapshots_sql.MATCH_DATASET_SQL),
     "match_files_stream": (jobs.match_files_stream, snapshots_sql.MATCH_DATASET_SQL),
@@ -56,6 +58,7 @@ CHECKS = {
     "best_trial": (jobs.best_trial, metrics_sql.BEST_TRIAL_SQL),
     "label_encode": (jobs.label_encode, features_sql.LABEL_ENCODE_SQL),
     "training_feature_table": (jobs.training_feature_table, features_sql.TRAINING_FEATURE_TABLE_SQL),
+    "feature_projection": (jobs.feature_projection, features_sql.FEATURE_PROJECTION_SQL),
 }
 
 
