@@ -268,6 +268,19 @@ def round_time_left_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.round_time_left_quantiles(match_dataset_frame(spark, data_dir))
 
 
+def opening_kill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.opening_kill_impact(match_dataset_frame(spark, data_dir))
+
+
+def trade_kill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    tel, tl = _kill_stage(spark, data_dir)
+    return A.trade_kill_rate(S.live_kills(tel, tl), tel.kept_matches())
+
+
+def clutch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.clutch_outcomes(match_dataset_frame(spark, data_dir))
+
+
 # --- metrics on fixed scores -----------------------------------------------
 
 

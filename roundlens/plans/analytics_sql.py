@@ -59,3 +59,75 @@ SELECT map, weapon, count(*) AS kills, count_if(coalesce(attacker_team_name = 'T
     count_if(coalesce(attacker_team_name = 'T', false)) / count(*) AS t_share
 FROM dataset GROUP BY map, weapon
 """
+
+ENEMY_KILLS_CTE = """,
+ek AS (
+    SELECT * FROM dataset
+    WHERE attacker_team_name IS NOT NULL AND user_team_name IS NOT NULL AND attacker_team_name <> user_team_name
+)
+"""
+
+OPENING_KILL_IMPACT_SQL = KILL_CTES + ENEMY_KILLS_CTE + """,
+firsts AS (SELECT demo_file, round, min(tick) AS first_tick FROM ek GROUP BY demo_file, round),
+opening AS (
+    SELECT e.demo_file, e.round, e.map,
+        CASE WHEN min(e.attacker_team_name) = max(e.attacker_team_name) THEN min(e.attacker_team_name)
+             ELSE 'both' END AS opening_side,
+        max(e.t_won_round) AS t_won
+    FROM ek e JOIN firsts f ON f.demo_file = e.demo_file AND f.round = e.round AND f.first_tick = e.tick
+    GROUP BY e.demo_file, e.round, e.map
+)
+SELECT map, opening_side, count(*) AS rounds, count_if(t_won = 1) AS t_wins,
+    count_if(t_won = 1) / count(*) AS t_win_rate
+FROM opening GROUP BY map, opening_side
+"""
+
+TRADE_KILL_RATE_SQL = KILL_CTES + """,
+sided AS (
+    SELECT DISTINCT demo_file, tick, user_steamid, attacker_steamid, weapon, round,
+        CASE attacker_pending_team_num WHEN 2 THEN 'T' WHEN 3 THEN 'CT' END AS attacker_team_name,
+        CASE user_pending_team_num WHEN 2 THEN 'T' WHEN 3 THEN 'CT' END AS user_team_name
+    FROM k_round
+),
+ek AS (
+    SELECT * FROM sided
+    WHERE attacker_team_name IS NOT NULL AND user_team_name IS NOT NULL AND attacker_team_name <> user_team_name
+),
+flagged AS (
+    SELECT e.*, EXISTS (
+        SELECT 1 FROM ek d WHERE d.demo_file = e.demo_file AND d.round = e.round
+            AND d.user_steamid = e.attacker_steamid AND d.tick > e.tick AND d.tick <= e.tick + 320
+    ) AS traded
+    FROM ek e
+)
+SELECT k.map_name, f.attacker_team_name, count(*) AS kills, count_if(f.traded) AS traded_kills,
+    count_if(f.traded) / count(*) AS trade_rate
+FROM flagged f JOIN kept k ON k.demo_file = f.demo_file
+GROUP BY k.map_name, f.attacker_team_name
+"""
+
+CLUTCH_OUTCOMES_SQL = KILL_CTES + ENEMY_KILLS_CTE + """,
+after AS (
+    SELECT demo_file, round, map, tick, t_won_round,
+        CASE WHEN attacker_team_name = 'T' THEN attacker_alive_count + 1 ELSE user_alive_count END AS t_alive,
+        CASE WHEN attacker_team_name = 'T' THEN user_alive_count ELSE attacker_alive_count + 1 END AS ct_alive
+    FROM ek
+),
+cand AS (
+    SELECT demo_file, round, map, tick, 'T' AS side, ct_alive AS opponents, t_won_round AS won
+    FROM after WHERE t_alive = 1 AND ct_alive >= 1
+    UNION ALL
+    SELECT demo_file, round, map, tick, 'CT', t_alive, 1 - t_won_round
+    FROM after WHERE ct_alive = 1 AND t_alive >= 1
+),
+clutch_starts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY demo_file, round, map, side ORDER BY tick ASC, opponents DESC, won DESC) AS n
+        FROM cand
+    ) WHERE n = 1
+)
+SELECT map, side, opponents, count(*) AS clutches, count_if(won = 1) AS won,
+    count_if(won = 1) / count(*) AS win_rate
+FROM clutch_starts GROUP BY map, side, opponents
+"""
