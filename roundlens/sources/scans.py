@@ -4,9 +4,9 @@ A *match* is one replay file. The folder scan keeps the files whose recorded
 path ends in exactly ``.dem`` (case-sensitive, like a file listing that
 filters on the suffix) and takes the match key from the path's base name.
 Every other table is read with its declared schema and restricted to the
-kept matches with a left-semi join on ``demo_file``; the planner broadcasts
-the key list only while its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+kept matches with a left-semi join on ``demo_file``; the key list is
+broadcast only while its measured size is under a fixed bound (see
+``Telemetry``) and joined by shuffle otherwise.
 
 Double columns holding NaN are turned into SQL NULL on read, so later
 comparisons and casts follow SQL null semantics.
@@ -77,11 +77,24 @@ def match_folder_scan(headers: DataFrame, suffix: str = REPLAY_SUFFIX) -> DataFr
     )
 
 
+# Largest kept-key list (bytes of match keys plus a per-row allowance) that
+# is broadcast to every table scan; above it the planner's shuffle join runs.
+MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+KEY_ROW_OVERHEAD_BYTES = 32
+
+
 class Telemetry:
     """Lazy access to the seven telemetry tables of one folder, kept matches only.
 
     ``table(name)`` returns the declared-schema scan of a table restricted to
     the matches kept by the folder scan; nothing is read until an action runs.
+
+    The restriction is a left-semi join with the kept match keys (one row per
+    match). The key list is measured once, with one small aggregate over the
+    headers. While it is under ``broadcast_key_bytes`` it is broadcast, so
+    every scan, ``player_ticks`` included, is filtered map-side before any
+    shuffle. A larger list falls back to the planner's shuffle join, where
+    adaptive execution splits skewed matches.
     """
 
     def __init__(
@@ -90,12 +103,15 @@ class Telemetry:
         data_dir: str,
         suffix: str = REPLAY_SUFFIX,
         matches: DataFrame | None = None,
+        broadcast_key_bytes: int = MAX_BROADCAST_KEY_BYTES,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.suffix = suffix
         self.matches = matches
+        self.broadcast_key_bytes = broadcast_key_bytes
         self._cache: dict[str, DataFrame] = {}
+        self._keys_fit: bool | None = None
 
     def raw(self, name: str) -> DataFrame:
         """The whole stored table with its declared schema, all matches."""
@@ -115,14 +131,31 @@ class Telemetry:
     def kept_keys(self) -> DataFrame:
         return self.kept_matches().select("demo_file")
 
+    def keys_fit_broadcast(self) -> bool:
+        """Whether the kept key list is under the broadcast bound (measured once)."""
+        if self._keys_fit is None:
+            size = self.kept_keys().agg(
+                F.coalesce(
+                    F.sum(F.octet_length("demo_file") + F.lit(KEY_ROW_OVERHEAD_BYTES)), F.lit(0)
+                ).alias("bytes")
+            ).first()["bytes"]
+            self._keys_fit = size <= self.broadcast_key_bytes
+        return self._keys_fit
+
+    def _restricted(self, df: DataFrame) -> DataFrame:
+        keys = self.kept_keys()
+        if self.keys_fit_broadcast():
+            keys = F.broadcast(keys)
+        return df.join(keys, "demo_file", "left_semi")
+
     def headers(self) -> DataFrame:
-        return self.raw("headers").join(self.kept_keys(), "demo_file", "left_semi")
+        return self._restricted(self.raw("headers"))
 
     def table(self, name: str) -> DataFrame:
         """A telemetry table restricted to kept matches (repeated rows kept)."""
         if name == "headers":
             return self.headers()
-        return self.raw(name).join(self.kept_keys(), "demo_file", "left_semi")
+        return self._restricted(self.raw(name))
 
     def players(self) -> DataFrame:
         return self.table("players")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from conftest import scale_dir
 from roundlens import jobs
 from roundlens.operators import features as FT
+from roundlens.plans import snapshots as S
+from roundlens.sources.scans import Telemetry
 
 SLOW_PATHS = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -70,3 +72,14 @@ def test_global_ranks_do_not_gather_rows_into_one_partition(spark):
             if "Exchange SinglePartition" in line:
                 # only the per-bucket row counts (at most 2^10 rows per group) meet in one task
                 assert re.search(r"HashAggregate\(keys=\[_b#\d+L\], functions=\[count\(1\)\]", lines[i + 1])
+
+
+def test_kept_keys_broadcast_only_under_the_bound(spark):
+    folder = scale_dir("sf0.001")
+    small = Telemetry(spark, folder)
+    assert small.keys_fit_broadcast()
+    assert "BroadcastHashJoin" in plan_text(small.deaths())
+    tight = Telemetry(spark, folder, broadcast_key_bytes=0)
+    assert not tight.keys_fit_broadcast()
+    with_shuffle = S.kill_snapshots(tight)
+    assert sorted(map(tuple, with_shuffle.collect())) == sorted(map(tuple, S.kill_snapshots(small).collect()))
