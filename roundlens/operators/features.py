@@ -9,11 +9,12 @@ stored with the model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundlens.functions.columns import pistol_round_flag
-from roundlens.operators.ranking import global_rank, seeded_hash
+from roundlens.operators.ranking import global_rank, seeded_hash, sorted_rank
+from roundlens.sources.workdir import checkpoint_root
 
 CATEGORICAL_COLUMNS = ["weapon", "attacker_team_name", "user_team_name", "map"]
 IDENTIFIER_COLUMNS = ["demo_file", "tick", "user_name", "attacker_name"]
@@ -59,15 +60,15 @@ def label_encode(df: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS) -> Dat
         ).alias("p")
     ).select("p.column_name", "p.value")
     distinct = pairs.distinct()
-    by_value = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_last())
-    per_column = Window.partitionBy("column_name")
-    return distinct.select(
-        "column_name",
-        "value",
-        F.when(F.col("value").isNull(), F.count("value").over(per_column))
-        .otherwise(F.row_number().over(by_value) - F.lit(1))
-        .cast("int")
-        .alias("code"),
+    values = distinct.where(F.col("value").isNotNull())
+    checkpoint_root(df.sparkSession)
+    ranked = sorted_rank(values, "column_name", "value", rank_col="code")
+    counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("_n"))
+    nulls = distinct.where(F.col("value").isNull()).join(counts, "column_name", "left").select(
+        "column_name", "value", F.coalesce(F.col("_n"), F.lit(0)).alias("code")
+    )
+    return ranked.select("column_name", "value", "code").unionByName(nulls).select(
+        "column_name", "value", F.col("code").cast("int").alias("code")
     )
 
 

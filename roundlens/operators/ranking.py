@@ -51,3 +51,29 @@ def global_rank(
         .withColumn(rank_col, (F.col("_off") + F.col("_r")).cast("long"))
         .drop("_h", "_b", "_r", "_off")
     )
+
+
+def sorted_rank(df: DataFrame, group_col: str, order_col: str, rank_col: str = "rank") -> DataFrame:
+    """Add the 0-based rank of each row within ``group_col`` in ascending ``order_col`` order.
+
+    ``order_col`` must be non-null and unique within a group (as after a
+    distinct). The rows are range-partitioned and sorted, so each partition
+    holds a contiguous run of (group, value); each row's position inside its
+    partition is taken and the data is checkpointed to the session's
+    checkpoint folder, which fixes those positions. The rank is the row's
+    position plus the number of rows of the same group in earlier
+    partitions. Only that count table (at most partitions x groups rows)
+    meets in one task.
+    """
+    ordered = df.repartitionByRange(group_col, order_col).sortWithinPartitions(group_col, order_col)
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
+    ).checkpoint(eager=True)
+    counts = tagged.groupBy("_p", group_col).agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
+    earlier = Window.partitionBy(group_col).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return (
+        tagged.join(offsets, ["_p", group_col], "inner")
+        .withColumn(rank_col, (F.col("_off") + F.col("_m") - F.col("_m0")).cast("long"))
+        .drop("_p", "_m", "_m0", "_off")
+    )

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from roundlens.operators import features as FT
+from roundlens.operators.ranking import sorted_rank
 
 
 def test_codes_sort_by_code_point_with_null_last(spark):
@@ -56,3 +57,17 @@ def test_stratified_folds_balance_each_label(spark):
         assert set(sizes) == set(range(5)) and max(sizes.values()) - min(sizes.values()) <= 1
     again = FT.stratified_folds(_rows(spark).repartition(3), k=5, seed=42).collect()
     assert sorted(map(tuple, folds)) == sorted(map(tuple, again))
+
+
+def test_sorted_rank_matches_a_plain_sort(spark):
+    # made-up values across many partitions, with non-ASCII text to check code-point order
+    words = ["Z", "a", "é", "日本", "ab", "", "aa", "Ω", "zz"]
+    rows = [(g, f"{w}{i}") for g in ("x", "y") for i in range(300) for w in words]
+    rows += [("z", w) for w in words]
+    df = spark.createDataFrame(rows, "g STRING, v STRING").repartition(13)
+    got = {(r["g"], r["v"]): r["rank"] for r in sorted_rank(df, "g", "v").collect()}
+    want = {}
+    for g in {"x", "y", "z"}:
+        for i, v in enumerate(sorted(v for gg, v in rows if gg == g)):
+            want[(g, v)] = i
+    assert got == want
