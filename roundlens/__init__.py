@@ -17,4 +17,4 @@ Sub-packages:
 * ``streaming`` - Structured Streaming build of snapshots as replays arrive.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,7 +6,7 @@ many fits of a search read a short, written lineage instead of recomputing
 the snapshot plan.
 
 ``WinModelStore`` is the saved result of the training job for one input
-folder: the trials table, the tuned pipeline with its codes, and the metrics
+folder and library version: the trials table, the tuned pipeline with its codes, and the metrics
 tables. It is written under the session's checkpoint folder and completed
 by a marker file written last, so a stopped run is simply redone and a
 finished one is loaded by later jobs (scoring, comparisons) instead of
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roundlens import __version__
 from roundlens.functions.columns import pistol_round_flag
 from roundlens.operators import features as FT
 from roundlens.operators import metrics as M
@@ -104,7 +105,9 @@ class WinModelStore:
 
     def __init__(self, spark: SparkSession, data_dir: str, n_trials: int = 10, k: int = 5,
                  metric: str = "balanced_accuracy", seed: int = MD.SEED):
-        key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{n_trials}|{k}|{metric}|{seed}".encode()).hexdigest()[:16]
+        key = hashlib.sha1(
+            f"{__version__}|{os.path.abspath(data_dir)}|{n_trials}|{k}|{metric}|{seed}".encode()
+        ).hexdigest()[:16]
         self.spark = spark
         self.data_dir = data_dir
         self.n_trials, self.k, self.metric, self.seed = n_trials, k, metric, seed
