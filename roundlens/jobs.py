@@ -442,6 +442,12 @@ def round_win_probability_timeline(spark: SparkSession, data_dir: str) -> DataFr
     return TR.round_win_probability_timeline(win_model_scoring(spark, data_dir))
 
 
+def win_probability_swing_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose kills moved their side's modelled round win chance most, per match."""
+    store = TR.WinModelStore(spark, data_dir).ensure()
+    return TR.win_probability_swing_leaders(TR.scored_with_sides(spark, store, store.data().dataset))
+
+
 # --- incremental and streaming ---------------------------------------------
 
 

@@ -206,3 +206,36 @@ def round_win_probability_timeline(scored: DataFrame) -> DataFrame:
         (F.col("probability") - F.lag("probability").over(w)).alias("delta"),
         FT.LABEL,
     )
+
+
+def scored_with_sides(spark: SparkSession, store: WinModelStore, dataset: DataFrame) -> DataFrame:
+    """Every snapshot row scored with the saved tuned model, keeping the attacker's side name."""
+    model, codes = MD.load_model(spark, store.model_path)
+    rows = dataset.withColumn("is_pistol_round", pistol_round_flag(F.col("round"))).withColumn(
+        "attacker_side", F.col("attacker_team_name")
+    )
+    return MD.score(model, FT.apply_codes(rows, codes)).select(
+        "demo_file", "round", "tick", "user_name", "attacker_name", "attacker_side", "probability"
+    )
+
+
+def win_probability_swing_leaders(scored: DataFrame) -> DataFrame:
+    """Per player and match: how far their kills moved the modelled win chance of their side.
+
+    A kill's swing is the change of the T win probability from the previous
+    kill of the round (same order as the round timeline), signed for the
+    attacker's side: as is for T, negated for CT. The round's first kill has
+    no previous kill and no swing. Sums and means are over kills with a swing.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("tick", "user_name", "attacker_name", "probability")]
+    w = Window.partitionBy("demo_file", "round").orderBy(*order)
+    delta = F.col("probability") - F.lag("probability").over(w)
+    side = F.col("attacker_side")
+    swing = F.when(side == F.lit("T"), delta).when(side == F.lit("CT"), -delta)
+    per_kill = scored.select("demo_file", "attacker_name", swing.alias("swing"))
+    return per_kill.groupBy("demo_file", "attacker_name").agg(
+        F.count(F.lit(1)).alias("kills"),
+        F.count("swing").alias("swing_kills"),
+        F.sum("swing").alias("total_swing"),
+        F.avg("swing").alias("mean_swing"),
+    )

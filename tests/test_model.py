@@ -62,3 +62,22 @@ def test_saved_model_scores_the_same(spark, small_fit, tmp_path):
     b = MD.score(reloaded, data.validation()).select(*keys, F.col("probability").alias("b"))
     diff = a.join(b, keys).where(F.abs(F.col("a") - F.col("b")) > 1e-12)
     assert diff.count() == 0
+
+
+def test_swing_is_signed_for_the_attackers_side(spark):
+    # made-up scored kills of one round: T, CT, then T again
+    rows = [
+        ("m.dem", 1, 10, "v1", "A", "T", 0.6),
+        ("m.dem", 1, 20, "v2", "B", "CT", 0.4),
+        ("m.dem", 1, 30, "v3", "A", "T", 0.9),
+        ("m.dem", 2, 5, "v4", "B", "CT", 0.3),
+    ]
+    scored = spark.createDataFrame(
+        rows, "demo_file STRING, round INT, tick BIGINT, user_name STRING, attacker_name STRING, "
+        "attacker_side STRING, probability DOUBLE",
+    )
+    got = {r["attacker_name"]: r for r in TR.win_probability_swing_leaders(scored).collect()}
+    assert (got["A"]["kills"], got["A"]["swing_kills"]) == (2, 1)
+    assert got["A"]["total_swing"] == pytest.approx(0.5)
+    assert (got["B"]["kills"], got["B"]["swing_kills"]) == (2, 1)
+    assert got["B"]["total_swing"] == pytest.approx(0.2) and got["B"]["mean_swing"] == pytest.approx(0.2)
