@@ -281,6 +281,11 @@ def clutch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.clutch_outcomes(match_dataset_frame(spark, data_dir))
 
 
+def weapon_engagement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    tel, tl = _kill_stage(spark, data_dir)
+    return A.weapon_engagement_stats(S.live_kills(tel, tl), tel.kept_matches())
+
+
 # --- metrics on fixed scores -----------------------------------------------
 
 

@@ -6,6 +6,10 @@ Each constant is one DuckDB-dialect statement over the stored tables
 DataFrame step of the same name computes. ``TELEMETRY_CTES`` holds the
 shared common table expressions: the kept matches, NaN-free scans and the
 timeline tables; the kill statements build on it.
+
+NaN is tested on the value cast to text and back: a plain ``isnan(col)``
+can be folded to false from Parquet column statistics, which never record
+NaN, so stored NaN would pass through.
 """
 
 TELEMETRY_CTES = r"""
@@ -16,12 +20,12 @@ WITH kept AS (
 ),
 pt AS (
     SELECT demo_file, tick, steamid,
-        CASE WHEN isnan(game_time) THEN NULL ELSE game_time END AS game_time,
-        CASE WHEN isnan(round_start_time) THEN NULL ELSE round_start_time END AS round_start_time,
+        CASE WHEN isnan(CAST(CAST(game_time AS VARCHAR) AS DOUBLE)) THEN NULL ELSE game_time END AS game_time,
+        CASE WHEN isnan(CAST(CAST(round_start_time AS VARCHAR) AS DOUBLE)) THEN NULL ELSE round_start_time END AS round_start_time,
         is_warmup_period, is_alive, team_num, pending_team_num, last_place_name,
-        CASE WHEN isnan(X) THEN NULL ELSE X END AS X,
-        CASE WHEN isnan(Y) THEN NULL ELSE Y END AS Y,
-        CASE WHEN isnan(Z) THEN NULL ELSE Z END AS Z
+        CASE WHEN isnan(CAST(CAST(X AS VARCHAR) AS DOUBLE)) THEN NULL ELSE X END AS X,
+        CASE WHEN isnan(CAST(CAST(Y AS VARCHAR) AS DOUBLE)) THEN NULL ELSE Y END AS Y,
+        CASE WHEN isnan(CAST(CAST(Z AS VARCHAR) AS DOUBLE)) THEN NULL ELSE Z END AS Z
     FROM player_ticks
     WHERE demo_file IN (SELECT demo_file FROM kept)
 ),
@@ -30,13 +34,13 @@ re AS (SELECT * FROM round_ends WHERE demo_file IN (SELECT demo_file FROM kept))
 bp AS (SELECT * FROM bomb_plants WHERE demo_file IN (SELECT demo_file FROM kept)),
 d AS (
     SELECT demo_file, tick, weapon, headshot, user_name, user_steamid,
-        CASE WHEN isnan(user_X) THEN NULL ELSE user_X END AS user_X,
-        CASE WHEN isnan(user_Y) THEN NULL ELSE user_Y END AS user_Y,
-        CASE WHEN isnan(user_Z) THEN NULL ELSE user_Z END AS user_Z,
+        CASE WHEN isnan(CAST(CAST(user_X AS VARCHAR) AS DOUBLE)) THEN NULL ELSE user_X END AS user_X,
+        CASE WHEN isnan(CAST(CAST(user_Y AS VARCHAR) AS DOUBLE)) THEN NULL ELSE user_Y END AS user_Y,
+        CASE WHEN isnan(CAST(CAST(user_Z AS VARCHAR) AS DOUBLE)) THEN NULL ELSE user_Z END AS user_Z,
         user_pending_team_num, attacker_name, attacker_steamid,
-        CASE WHEN isnan(attacker_X) THEN NULL ELSE attacker_X END AS attacker_X,
-        CASE WHEN isnan(attacker_Y) THEN NULL ELSE attacker_Y END AS attacker_Y,
-        CASE WHEN isnan(attacker_Z) THEN NULL ELSE attacker_Z END AS attacker_Z,
+        CASE WHEN isnan(CAST(CAST(attacker_X AS VARCHAR) AS DOUBLE)) THEN NULL ELSE attacker_X END AS attacker_X,
+        CASE WHEN isnan(CAST(CAST(attacker_Y AS VARCHAR) AS DOUBLE)) THEN NULL ELSE attacker_Y END AS attacker_Y,
+        CASE WHEN isnan(CAST(CAST(attacker_Z AS VARCHAR) AS DOUBLE)) THEN NULL ELSE attacker_Z END AS attacker_Z,
         attacker_pending_team_num
     FROM deaths
     WHERE demo_file IN (SELECT demo_file FROM kept)

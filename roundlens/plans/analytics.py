@@ -281,3 +281,34 @@ def clutch_outcomes(dataset: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("clutches"), F.count_if(F.col("won") == F.lit(1)).alias("won"))
         .withColumn("win_rate", _rate("won", "clutches"))
     )
+
+
+def weapon_engagement_stats(live_kills: DataFrame, kept_matches: DataFrame) -> DataFrame:
+    """Headshot rate and attacker-victim distance of enemy kills, per map and weapon.
+
+    Equal kill rows count once (a kill seen at several clock rows too).
+    Distance is the straight-line distance between the two recorded
+    positions; a kill with a missing coordinate counts for the headshot
+    rate but not for the distances.
+    """
+    cols = [c for c in live_kills.columns if c != "round_time"]
+    a_side = side_name(F.col("attacker_pending_team_num"))
+    u_side = side_name(F.col("user_pending_team_num"))
+    kills = live_kills.select(*cols).distinct().where(a_side.isNotNull() & u_side.isNotNull() & (a_side != u_side))
+    distance = F.sqrt(
+        F.pow(F.col("attacker_X") - F.col("user_X"), 2)
+        + F.pow(F.col("attacker_Y") - F.col("user_Y"), 2)
+        + F.pow(F.col("attacker_Z") - F.col("user_Z"), 2)
+    )
+    return (
+        kills.join(kept_matches.select("demo_file", "map_name"), "demo_file", "inner")
+        .groupBy("map_name", "weapon")
+        .agg(
+            F.count(F.lit(1)).alias("kills"),
+            F.count_if(F.col("headshot")).alias("headshots"),
+            F.avg(distance).alias("mean_distance"),
+            F.max(distance).alias("max_distance"),
+        )
+        .select("map_name", "weapon", "kills", "headshots", _rate("headshots", "kills").alias("headshot_rate"),
+                "mean_distance", "max_distance")
+    )

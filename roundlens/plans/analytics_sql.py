@@ -131,3 +131,23 @@ SELECT map, side, opponents, count(*) AS clutches, count_if(won = 1) AS won,
     count_if(won = 1) / count(*) AS win_rate
 FROM clutch_starts GROUP BY map, side, opponents
 """
+
+WEAPON_ENGAGEMENT_STATS_SQL = KILL_CTES + """,
+ev AS (
+    SELECT DISTINCT demo_file, tick, weapon, headshot, user_name, user_steamid, user_X, user_Y, user_Z,
+        user_pending_team_num, attacker_name, attacker_steamid, attacker_X, attacker_Y, attacker_Z,
+        attacker_pending_team_num, round
+    FROM k_round
+),
+ek AS (
+    SELECT *, sqrt(pow(attacker_X - user_X, 2) + pow(attacker_Y - user_Y, 2) + pow(attacker_Z - user_Z, 2)) AS distance
+    FROM ev
+    WHERE attacker_pending_team_num IN (2, 3) AND user_pending_team_num IN (2, 3)
+        AND attacker_pending_team_num <> user_pending_team_num
+)
+SELECT k.map_name, e.weapon, count(*) AS kills, count_if(coalesce(e.headshot, false)) AS headshots,
+    count_if(coalesce(e.headshot, false)) / count(*) AS headshot_rate,
+    avg(e.distance) AS mean_distance, max(e.distance) AS max_distance
+FROM ek e JOIN kept k ON k.demo_file = e.demo_file
+GROUP BY k.map_name, e.weapon
+"""

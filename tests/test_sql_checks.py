@@ -52,6 +52,7 @@ CHECKS = {
     "opening_kill_impact": (jobs.opening_kill_impact, analytics_sql.OPENING_KILL_IMPACT_SQL),
     "trade_kill_rate": (jobs.trade_kill_rate, analytics_sql.TRADE_KILL_RATE_SQL),
     "clutch_outcomes": (jobs.clutch_outcomes, analytics_sql.CLUTCH_OUTCOMES_SQL),
+    "weapon_engagement_stats": (jobs.weapon_engagement_stats, analytics_sql.WEAPON_ENGAGEMENT_STATS_SQL),
     "roc_auc": (jobs.roc_auc, metrics_sql.ROC_AUC_SQL),
     "f1_score": (jobs.f1_score, metrics_sql.F1_SCORE_SQL),
     "selection_metrics": (jobs.selection_metrics, metrics_sql.SELECTION_METRICS_SQL),
