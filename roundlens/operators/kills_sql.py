@@ -86,8 +86,13 @@ ROUND_INTERVAL_JOIN_SQL = KILL_CTES + f"SELECT {KILL_ID_SQL}, round_time, round
 
 ROUND_OUTCOME_JOIN_SQL = KILL_CTES + f"SELECT {KILL_ID_SQL}, round, winner, reason, t_won_round FROM k_outcome"
 
-ROUND_PLANT_JOIN_SQL = KILL_CTES + f"""
-SELECT {KILL_ID_SQL}, round, plant_tick, bomb_site, is_bomb_planted, round_time_left FROM k_plant
+ROUND_PLANT_JOIN_SQL = KILL_CTES + """
+SELECT k.demo_file, k.tick, k.user_steamid, k.attacker_steamid, k.weapon, k.round, p.tick AS plant_tick,
+    CASE p.bomb_site WHEN 'A' THEN 1 WHEN 'B' THEN 2 ELSE 0 END AS bomb_site,
+    CASE WHEN p.tick <= k.tick THEN 1 ELSE 0 END AS is_bomb_planted,
+    CASE WHEN p.tick <= k.tick THEN 40 - (k.round_time - p.bomb_plant_time)
+         ELSE 115 - k.round_time END AS round_time_left
+FROM k_round k LEFT JOIN plant_rounds p ON p.demo_file = k.demo_file AND p.round = k.round
 """
 
 ATTACKER_ALIVE_JOIN_SQL = KILL_CTES + """

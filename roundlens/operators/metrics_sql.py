@@ -104,7 +104,7 @@ FROM scored GROUP BY 1
 """
 
 BEST_TRIAL_SQL = SCORED_CTES + """,
-trials AS (SELECT CAST(i AS INTEGER) AS trial, round(0.30 + 0.05 * i, 10) AS threshold FROM range(10) t(i)),
+trials AS (SELECT CAST(i AS INTEGER) AS trial, CAST(round(0.30 + 0.05 * i, 10) AS DOUBLE) AS threshold FROM range(10) t(i)),
 per_label AS (
     SELECT t.trial, t.threshold, s.label,
         avg(CASE WHEN (CASE WHEN s.score > t.threshold THEN 1 ELSE 0 END) = s.label THEN 1.0 ELSE 0.0 END) AS recall
