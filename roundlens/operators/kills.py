@@ -161,9 +161,17 @@ def event_player_props(deaths: DataFrame, player_ticks: DataFrame) -> DataFrame:
     """Victim and attacker state at the death tick, from distinct tick rows.
 
     One row per death and per combination of matching state rows; a role
-    with no state row (or no attacker) gets NULLs.
+    with no state row (or no attacker) gets NULLs. Only tick rows of a
+    player at one of their death events can match, so the tick table is
+    first cut to those (match, tick, player) keys with a semi-join. The
+    whole-row de-duplication then runs on that small remainder, and the two
+    role joins never shuffle the full tick table.
     """
-    state = player_ticks.distinct().select(
+    keys = deaths.select("demo_file", "tick", F.col("user_steamid").alias("steamid")).unionByName(
+        deaths.select("demo_file", "tick", F.col("attacker_steamid").alias("steamid"))
+    )
+    at_deaths = player_ticks.join(keys, ["demo_file", "tick", "steamid"], "left_semi")
+    state = at_deaths.distinct().select(
         "demo_file", "tick", "steamid", "is_alive", "team_num", "last_place_name"
     )
 

@@ -83,3 +83,16 @@ def test_kept_keys_broadcast_only_under_the_bound(spark):
     assert not tight.keys_fit_broadcast()
     with_shuffle = S.kill_snapshots(tight)
     assert sorted(map(tuple, with_shuffle.collect())) == sorted(map(tuple, S.kill_snapshots(small).collect()))
+
+
+def test_tick_rows_are_cut_to_death_keys_before_deduplication(spark):
+    plan = plan_text(jobs.event_player_props(spark, scale_dir("sf0.001")))
+    lines = plan.splitlines()
+    distinct_at = [
+        i for i, line in enumerate(lines)
+        if "HashAggregate(keys=[" in line and "last_place_name" in line and "steamid" in line
+    ]
+    semi_at = [i for i, line in enumerate(lines) if "LeftSemi" in line and "steamid" in line]
+    assert distinct_at and semi_at
+    # the plan prints parents first: each de-duplication sits above a semi-join on the death keys
+    assert min(semi_at) > min(distinct_at)
