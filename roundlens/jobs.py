@@ -306,12 +306,23 @@ def selection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.selection_metrics(scored_snapshots(spark, data_dir))
 
 
+def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored snapshot rows (label, score, prediction), written once for this run.
+
+    The report and its averages read these rows in several branches; a
+    stored copy keeps each branch from re-running the snapshot plan.
+    """
+    out = run_folder(spark, "scored_snapshots") + "/scores"
+    scored_snapshots(spark, data_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.classification_report(scored_snapshots(spark, data_dir))
+    return M.classification_report(stored_scores(spark, data_dir))
 
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = scored_snapshots(spark, data_dir)
+    rows = stored_scores(spark, data_dir)
     return M.metrics_table(M.classification_report(rows), M.roc_auc(rows))
 
 
