@@ -21,7 +21,30 @@ from roundlens.operators import kills as K
 from roundlens.operators import timeline as T
 from roundlens.sources.schemas import MATCH_DATASET as MATCH_DATASET_SCHEMA
 from roundlens.sources.schemas import MATCH_DATASET_COLUMNS, SNAPSHOT_COLUMNS
-from roundlens.sources.scans import Telemetry
+from roundlens.sources.scans import KEY_ROW_OVERHEAD_BYTES, MAX_BROADCAST_KEY_BYTES, Telemetry
+
+
+def event_ticks(tel: Telemetry, broadcast_key_bytes: int = MAX_BROADCAST_KEY_BYTES) -> DataFrame:
+    """Tick rows the kill steps can look up: those at a death or plant tick.
+
+    The round clock and alive counts are only ever read at death and plant
+    ticks. When the distinct (match, tick) keys of those events measure
+    under ``broadcast_key_bytes`` they are broadcast and the tick table is
+    cut to them map-side, before any aggregation. A larger key list leaves
+    the tick table whole: the partial aggregates then shuffle less than a
+    shuffle semi-join of raw tick rows would.
+    """
+    ticks = tel.player_ticks()
+    keys = tel.deaths().select("demo_file", "tick").unionByName(tel.bomb_plants().select("demo_file", "tick"))
+    keys = keys.distinct()
+    size = keys.agg(
+        F.coalesce(
+            F.sum(F.octet_length("demo_file") + F.lit(8 + KEY_ROW_OVERHEAD_BYTES)), F.lit(0)
+        ).alias("bytes")
+    ).first()["bytes"]
+    if size <= broadcast_key_bytes:
+        return ticks.join(F.broadcast(keys), ["demo_file", "tick"], "left_semi")
+    return ticks
 
 
 @dataclass
@@ -35,8 +58,8 @@ class Timeline:
     plants: DataFrame
 
     @classmethod
-    def build(cls, tel: Telemetry) -> "Timeline":
-        ticks = tel.player_ticks()
+    def build(cls, tel: Telemetry, broadcast_key_bytes: int = MAX_BROADCAST_KEY_BYTES) -> "Timeline":
+        ticks = event_ticks(tel, broadcast_key_bytes)
         clock = T.round_clock(ticks)
         intervals = T.round_intervals(tel.round_ends(), tel.round_starts())
         return cls(

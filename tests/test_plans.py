@@ -12,6 +12,7 @@ from roundlens import jobs
 from roundlens.operators import features as FT
 from roundlens.plans import snapshots as S
 from roundlens.sources.scans import Telemetry
+from roundlens.sources.schemas import SNAPSHOT_COLUMNS
 
 SLOW_PATHS = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -96,3 +97,12 @@ def test_tick_rows_are_cut_to_death_keys_before_deduplication(spark):
     assert distinct_at and semi_at
     # the plan prints parents first: each de-duplication sits above a semi-join on the death keys
     assert min(semi_at) > min(distinct_at)
+
+
+def test_event_tick_cut_and_whole_tick_table_agree(spark):
+    tel = Telemetry(spark, scale_dir("sf0.001"))
+    cut = S.snapshot_rows(tel, S.Timeline.build(tel)).select(*SNAPSHOT_COLUMNS).distinct()
+    whole = S.snapshot_rows(tel, S.Timeline.build(tel, broadcast_key_bytes=-1)).select(*SNAPSHOT_COLUMNS).distinct()
+    clock_plan = plan_text(S.Timeline.build(tel).clock).splitlines()
+    assert any("LeftSemi" in line and "tick" in line for line in clock_plan)
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, whole.collect()))
