@@ -152,3 +152,12 @@ def mix_sources(
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents and epochs that make up a mixture of all sources with damped weights."""
     return mix_sources(read(spark, folder, "documents").withColumn("domain", source_domain()))
+
+
+def mixed_documents(documents: DataFrame, **settings: object) -> DataFrame:
+    """The documents of a mixture with their own columns, once for every epoch that takes them.
+
+    ``settings`` are those of ``mix_sources``. A document that ends a leaf's prefix stays whole.
+    """
+    taken = mix_sources(documents.withColumn("domain", source_domain()), **settings).select("doc_id")
+    return documents.join(taken, "doc_id").select(documents.columns)
