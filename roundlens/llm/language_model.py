@@ -9,7 +9,8 @@ probabilities of all words add up to one.
 
 **Counting.** Each task packs its documents into blocks of about ``BLOCK_TOKENS`` tokens: the distinct
 words once, and each token as a number into them. Counts are summed over all blocks, and every block
-gets back the counts of its own words. So a frequent word costs one row per block, not per occurrence.
+gets back the counts of its own words. So a word costs one row per block, not per occurrence. The
+``COMMON_WORDS`` most frequent words, which nearly every block has, are sent to all tasks instead.
 
 **Training.** Every task starts from the current weights and makes gradient steps over its own blocks.
 In each step the expected class is replaced by one drawn from the model, which leaves the gradient right
@@ -31,6 +32,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +42,15 @@ from roundlens.llm.text_arrays import ALPHANUMERIC, Words, mix, sliced, split_wo
 
 FOLDS = 5
 HELD_OUT_FOLD = 1
-BLOCK_TOKENS = 2 << 20
+BLOCK_TOKENS = 1 << 19
+COMMON_WORDS = 1 << 16
 CLASSES = 32
 ROWS = 1 << 14
 STEP_TOKENS = 4096
 RATE = 1.0
 CALM = 10.0
 FIRST_SHARE = 8
+PLACE_SHIFT = 40
 SEED = 42
 
 _U = np.uint64
@@ -151,7 +155,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, dict]]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            yield Block.of({k: v.values.to_numpy() if k == "words" else v.as_py() for k, v in row.items() if k not in ("counts", "known")}), row
+            yield Block.of({k: v.values.to_numpy() if k == "words" else v.as_py() for k, v in row.items() if k != "counts"}), row
 
 
 class ClassModel:
@@ -226,6 +230,70 @@ def train_classes(blocks: DataFrame) -> np.ndarray:
     return weights
 
 
+def _text_sums(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Sums over the tokens of each text."""
+    return pa.array(np.add.reduceat(values, np.cumsum(sizes) - sizes))
+
+
+def class_scores(blocks: DataFrame, weights: np.ndarray, class_total: np.ndarray, common: pd.DataFrame) -> DataFrame:
+    """The blocks without their words, and what each text gets from classes and ``common`` words.
+
+    ``classes`` are log class probabilities over the classes' totals. ``common`` is what the counts of
+    common words add to those of unseen ones, and ``n_common`` the number of their occurrences.
+    """
+    common_words, surplus = common["word"].to_numpy(), np.log10(common["n"].to_numpy() + 0.5) - np.log10(0.5)
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ClassModel(weights)
+        for block, row in _blocks(batches):
+            words = row["words"].values.to_numpy()
+            places = np.minimum(np.searchsorted(common_words, words), max(len(common_words) - 1, 0))
+            found = common_words[places] == words if len(common_words) else np.zeros(len(words), bool)
+            added = np.zeros(len(words))
+            added[found] = surplus[places[found]]
+            sums = [
+                _text_sums(model.log_probabilities(block) - np.log10(class_total)[block.classes], block.sizes),
+                _text_sums(added[block.tokens], block.sizes),
+                _text_sums(found[block.tokens].astype(np.int64), block.sizes),
+            ]
+            kept = [pa.array([row[name].as_py()], row[name].type) for name in names[:5]]
+            yield pa.RecordBatch.from_arrays([*kept, *(pa.array([v.to_pylist()], pa.list_(v.type)) for v in sums)], names)
+
+    names = ["block", "doc_ids", "sizes", "trained", "tokens", "classes", "common", "n_common"]
+    schema = "block long, doc_ids array<long>, sizes array<int>, trained array<boolean>, tokens binary, classes array<double>, common array<double>, n_common array<long>"
+    return blocks.mapInArrow(work, schema)
+
+
+def word_scores(blocks: DataFrame, all_total: float) -> DataFrame:
+    """One row per text from the blocks of ``class_scores`` and the counts of their ``known`` words.
+
+    A known word is its place in the block, shifted by ``PLACE_SHIFT`` bits, plus its count.
+    """
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+                sizes, tokens = row["sizes"].values.to_numpy(), unpack(row["tokens"].as_py())
+                count = np.zeros(int(tokens.max()) + 1, np.int64)
+                if row["known"].is_valid:
+                    known = row["known"].values.to_numpy()
+                    count[known >> PLACE_SHIFT] = known & ((1 << PLACE_SHIFT) - 1)
+                log_count = _text_sums(np.log10(count + 0.5)[tokens], sizes).to_numpy() + row["common"].values.to_numpy()
+                n_known = _text_sums((count > 0)[tokens].astype(np.int64), sizes).to_numpy()
+                columns = [
+                    row["doc_ids"].values,
+                    pa.array(~row["trained"].values.to_numpy(zero_copy_only=False)),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(n_known + row["n_common"].values.to_numpy()),
+                    pa.array(log_count - sizes * np.log10(all_total)),
+                    pa.array(log_count + row["classes"].values.to_numpy()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    return blocks.mapInArrow(work, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+
+
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score every document with a model of those that aren't ``held_out``."""
     marked = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", (~held_out).alias("trained"))
@@ -237,35 +305,14 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     n_tokens, n_words = int(totals["n"].sum()), int(totals["words"].sum())
     class_total = np.full(CLASSES, 0.5)
     class_total[totals["class"].to_numpy(int)] += totals["n"].to_numpy(float) + 0.5 * totals["words"].to_numpy(float)
-    all_total = n_tokens + 0.5 * (n_words + 1)
-    weights = train_classes(blocks)
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ClassModel(weights)
-        for block, row in _blocks(batches):
-            count = np.zeros(len(row["words"].values), np.int64)
-            if row["known"].is_valid:
-                known = row["known"].values
-                count[known.field("place").to_numpy()] = known.field("n").to_numpy()
-            first = np.concatenate([[0], np.cumsum(block.sizes)[:-1]])
-            log_count = np.log10(count + 0.5)[block.tokens]
-            score = model.log_probabilities(block) + log_count - np.log10(class_total)[block.classes]
-            columns = [
-                pa.array(block.doc_ids, pa.int64()),
-                pa.array(~block.trained),
-                pa.array(block.sizes, pa.int64()),
-                pa.array(np.add.reduceat((count > 0)[block.tokens].astype(np.int64), first)),
-                pa.array(np.add.reduceat(log_count, first) - block.sizes * np.log10(all_total)),
-                pa.array(np.add.reduceat(score, first)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
+    common = stored(counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS), "model-common-words")
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = places.join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("known"))
-    scored = blocks.drop("counts").join(known, "block", "left").mapInArrow(
-        work, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    )
-    return scored.withColumn("train_tokens", F.lit(n_tokens).cast("long"))
+    rare = places.join(F.broadcast(common.select("word")), "word", "left_anti")  # COMMON_WORDS rows at most
+    known = F.shiftleft(F.col("place").cast("long"), PLACE_SHIFT) + F.col("n")
+    known = rare.join(counts, "word").groupBy("block").agg(F.collect_list(known).alias("known"))
+    classes = class_scores(blocks, train_classes(blocks), class_total, common.toPandas().sort_values("word"))
+    scored = classes.join(known, "block", "left")
+    return word_scores(scored, n_tokens + 0.5 * (n_words + 1)).withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
