@@ -115,9 +115,10 @@ def gbt_settings(params: dict | None, training_rows: int | None = None, seed: in
     """Map boosting parameters onto GBTClassifier.
 
     num_leaves caps the depth at ceil(log2(num_leaves)); min_gain_to_split is
-    a summed gain, turned into Spark's per-row information gain by dividing
-    by four times the training rows (the gain of a logistic loss with
-    hessians near 1/4); lambda_l1 and lambda_l2 have no counterpart.
+    a summed gain, turned into Spark's per-row information gain by dividing it
+    by the training rows and multiplying it by four: Spark's trees fit four
+    times the gradient, which makes gains 16 times as large, and hessians near
+    1/4 account for a quarter. lambda_l1 and lambda_l2 have no counterpart.
     """
     p = dict(DEFAULT_PARAMS)
     p.update({k: v for k, v in (params or {}).items() if v is not None})
@@ -134,7 +135,7 @@ def gbt_settings(params: dict | None, training_rows: int | None = None, seed: in
         "lossType": "logistic",
     }
     if p.get("min_gain_to_split"):
-        gbt["minInfoGain"] = float(p["min_gain_to_split"]) / (4.0 * max(1, training_rows or 1))
+        gbt["minInfoGain"] = 4.0 * float(p["min_gain_to_split"]) / max(1, training_rows or 1)
     if p.get("bagging_fraction"):
         gbt["subsamplingRate"] = float(p["bagging_fraction"])
     if p.get("feature_fraction"):

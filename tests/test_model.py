@@ -28,7 +28,7 @@ def test_candidates_are_seeded_and_on_their_grids(spark):
 def test_settings_map_leaves_and_gain(spark):
     s = MD.gbt_settings({"num_leaves": 20, "max_depth": 12, "min_gain_to_split": 8.0}, training_rows=100)
     assert s.gbt["maxDepth"] == 5
-    assert s.gbt["minInfoGain"] == pytest.approx(8.0 / 400)
+    assert s.gbt["minInfoGain"] == pytest.approx(4 * 8.0 / 100)
     assert MD.gbt_settings({"lambda_l1": 0.2}).unsupported == {"lambda_l1": 0.2}
 
 
