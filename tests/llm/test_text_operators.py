@@ -136,8 +136,9 @@ def test_repeated_passages_leave_the_first_document_alone(documents, nothing, te
     assert every.count() == len(texts)
     first = {}
     for i, text in texts.items():
-        for k in range(len(words(text)) - 49):
-            first.setdefault(tuple(words(text)[k : k + 50]), i)
+        own = words(text)
+        for k in range(len(own) - 49):
+            first.setdefault(tuple(own[k : k + 50]), i)
     for i, text in texts.items():
         own, gone = words(text), set()
         for k in range(len(own) - 49):
