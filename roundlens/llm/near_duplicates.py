@@ -13,13 +13,17 @@ probability equal to their similarity. Only points early enough to be first are
 per document whatever its length.
 
 **Links.** Equal texts are one class from the start and take part once. Registers are joined into
-bands, and documents that agree in a band are compared with one of them, the band's centre. Compared
-means: the bags of both texts are counted in full. Documents that are still apart from others in
-their band meet further centres, until a round links nothing new. No band is expanded into pairs.
+bands, and documents that agree in a band are compared with its centre. Compared means: the bags of both
+texts are counted in full. The centre is the document that meets most others in its bands: among edited
+copies of one text, that is the one closest to all. The first round takes a few bands only, and each
+document meets one centre, which links most members of large groups. Later rounds take all bands.
+Documents that are still apart from others in their band meet further centres, until a round links
+nothing new. No band is expanded into pairs.
 
 Defined results: a null text is an empty one, and all empty texts are copies of each other. A text of
-fewer than five words is one shingle. Rows that share a ``doc_id`` get one class. Additional columns
-are ignored, and kept by ``one_of_each``.
+fewer than five words is one shingle. If rows share a ``doc_id``, each keeps the class of its
+own text, and a link of one of these texts holds for the id. Additional columns are ignored, and kept by
+``one_of_each``.
 """
 
 from __future__ import annotations
@@ -42,6 +46,7 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 REGISTERS = BANDS * BAND_ROWS
+FIRST_BANDS = 8
 
 _U = np.uint64
 _STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
@@ -158,40 +163,55 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, similarity: float) ->
     return pairs.join(first, "a").join(second, "b").mapInArrow(work, "a long, b long")
 
 
+def with_company(signed: DataFrame) -> DataFrame:
+    """Add ``company``: how many other texts each one meets in its first bands."""
+    members = signed.select("doc_id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("band"))
+    crowds = stored(members.groupBy("band").agg((F.count("*") - 1).alias("others")).where("others > 0"), "duplicates-crowds")
+    company = members.join(crowds, "band").groupBy("doc_id").agg(F.sum("others").alias("company"))
+    return signed.join(company, "doc_id", "left").withColumn("company", F.coalesce("company", F.lit(0)))
+
+
+def band_centres(members: DataFrame, turn: int) -> DataFrame:
+    """One document ``b`` of every band in which texts of several classes may still be alike."""
+    centre = F.struct(F.col("doc_id").alias("b"), F.col("class_id").alias("b_class"), F.col("company").alias("b_company"))
+    rank = F.struct("company", -F.col("doc_id")) if turn < 2 else F.xxhash64(F.lit(turn), "band", "doc_id")
+    # by then, two texts alone in a band have been compared, and typical texts with all around them
+    centres = members.groupBy("band").agg(
+        F.max_by(centre, rank).alias("centre"),
+        F.min("class_id").alias("low"),
+        F.max("class_id").alias("high"),
+        F.count("*").alias("n"),
+    )
+    open_bands = centres.where(f"low < high and n > {2 if turn > 1 else 1}")
+    return stored(open_bands.select("band", "centre.*"), "duplicates-centres")
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``copy_of`` (lowest id with an equal text) and ``class_id`` (lowest id of the group)."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(signed_documents(texts), "duplicates-signed")
-    kinds = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "duplicates-texts")
-    one_each = signed.join(kinds, "digest").where("doc_id = copy_of").select("doc_id", F.explode("bands").alias("band"))
-    bands = stored(one_each.distinct(), "duplicates-bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    meeting = stored(bands.join(shared, "band"), "duplicates-meeting")
-    classes, turn = None, 0
+    kinds = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.any_value("bands").alias("bands"))
+    kinds = stored(kinds, "duplicates-texts")
+    one_each = kinds.where("copy_of is not null").select(F.col("copy_of").alias("doc_id"), "bands")
+    one_each = stored(with_company(one_each), "duplicates-company")
+    people, classes, turn = one_each.withColumn("class_id", F.col("doc_id")), None, 0
     while True:
-        members = meeting.withColumn("class_id", F.col("doc_id"))
-        if classes is not None:
-            known = classes.withColumnRenamed("id", "doc_id")
-            members = meeting.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-            members = stored(members, "duplicates-members")
-        # the first centre is the lowest id, which large groups share over many bands; later ones vary
-        rank = F.col("doc_id") if not turn else F.xxhash64(F.lit(turn), "band", "doc_id")
-        centres = members.groupBy("band").agg(
-            F.min_by(F.struct(F.col("doc_id").alias("b"), F.col("class_id").alias("its_class")), rank).alias("centre"),
-            F.min("class_id").alias("low"),
-            F.max("class_id").alias("high"),
-        )
-        centres = stored(centres.where("low < high").select("band", "centre.*"), "duplicates-centres")
-        pairs = members.join(centres, "band").where("class_id <> its_class").select(F.col("doc_id").alias("a"), "b")
-        pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "duplicates-pairs")
-        found = stored(similar_pairs(pairs, texts, similarity), "duplicates-links")
-        if found.isEmpty():
+        bands = F.slice("bands", 1, FIRST_BANDS) if turn == 0 else F.col("bands")
+        members = people.select("doc_id", "company", "class_id", F.explode(bands).alias("band"))
+        met = members.join(band_centres(members, turn), "band").where("class_id <> b_class")
+        if turn == 0:
+            pairs = met.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("b", F.struct("b_company", -F.col("b"))).alias("b"))
+        else:
+            pairs = met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+        found = stored(similar_pairs(stored(pairs, "duplicates-pairs"), texts, similarity), "duplicates-links")
+        if turn and found.isEmpty():
             break
         classes, turn = components(found if classes is None else found.union(classes)), turn + 1
-    result = signed.join(kinds, "digest").select("doc_id", "copy_of")
-    if classes is None:
-        return result.withColumn("class_id", F.col("copy_of"))
+        known = classes.withColumnRenamed("id", "doc_id")
+        people = one_each.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        people = stored(people, "duplicates-members")
     known = classes.withColumnRenamed("id", "copy_of")
+    result = signed.join(kinds.select("digest", "copy_of"), "digest").select("doc_id", "copy_of")
     return result.join(known, "copy_of", "left").select("doc_id", "copy_of", F.coalesce("class_id", "copy_of").alias("class_id"))
 
 
