@@ -82,12 +82,9 @@ def refresh(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     if pending.limit(1).count():
         tel = Telemetry(spark, data_dir, matches=pending)
         rows = S.match_dataset(tel).join(pending, "demo_file", "inner")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.write.mode("overwrite").partitionBy("demo_file", "delivery").parquet(f"{store}/snapshots")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        # a match has a few hundred rows at most: one file each
+        by_match = rows.repartition("demo_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_match.partitionBy("demo_file", "delivery").parquet(f"{store}/snapshots")
         run_id = uuid.uuid4().hex
         pending.select("demo_file", "delivery", F.lit(run_id).alias("run_id")).write.mode("append").parquet(
             f"{store}/deliveries"

@@ -45,12 +45,9 @@ def snapshot_batch_writer(spark: SparkSession, data_dir: str, output: str):
         if arrived.limit(1).count() == 0:
             return
         rows = S.match_dataset(Telemetry(spark, data_dir, matches=arrived))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.write.mode("overwrite").partitionBy("demo_file").parquet(output)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        # a match has a few hundred rows at most: one file each
+        by_match = rows.repartition("demo_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        by_match.partitionBy("demo_file").parquet(output)
 
     return write
 
