@@ -169,9 +169,9 @@ def splits_run_out(has_split: list[bool]) -> bool:
 def fit_win_model(train: DataFrame, params: dict | None = None, training_rows: int | None = None) -> PipelineModel:
     """Fit the pipeline on rows holding the 16 features and the label.
 
-    Boosting ends early only once it has nothing left to learn: when ``UNSPLIT_TREES``
-    trees in a row, each on its own draw of rows and features, find no split that meets the
-    minimum gain. Spark cannot stop inside a fit, so the number of trees is
+    Boosting ends early when ``UNSPLIT_TREES`` trees in a row find no split that meets the
+    minimum gain. Trees draw rows and features anew, so a later one might still have found
+    a split; the model can hold fewer trees than requested. Spark cannot stop inside a fit, so the number of trees is
     doubled from ``FIRST_TREES`` up to the requested one; with one seed, the longer fit starts
     with the trees of the shorter one.
     """
