@@ -16,9 +16,12 @@ per document whatever its length.
 bands, and documents that agree in a band are compared with its centre. Compared means: the bags of both
 texts are counted in full. The centre is the document that meets most others in its bands: among edited
 copies of one text, that is the one closest to all. The first round takes a few bands only, and each
-document meets one centre, which links most members of large groups. Later rounds take all bands.
-Documents that are still apart from others in their band meet further centres, until a round links
-nothing new. No band is expanded into pairs.
+document meets one centre, which links most members of large groups. The second round takes all bands.
+
+Copies of copies can be similar to each other and not to the centre. So the bands that still hold several
+classes are then searched in full: each two of their texts from different classes are compared. For
+that, a band is dealt into blocks, and two blocks at a time are compared by one matrix product. Blocks of
+the band's largest class don't meet each other, so a large group with few texts beside it costs little.
 
 Defined results: a null text is an empty one, and all empty texts are copies of each other. A text of
 fewer than five words is one shingle. If rows share a ``doc_id``, each keeps the class of its
@@ -47,6 +50,9 @@ BANDS = 25
 BAND_ROWS = 5
 REGISTERS = BANDS * BAND_ROWS
 FIRST_BANDS = 8
+BLOCK_TEXTS = 512
+BLOCK_SHINGLES = 1 << 19
+COLUMNS = 4096
 
 _U = np.uint64
 _STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
@@ -125,19 +131,21 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def signed_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, a 128-bit digest of the text, and its band keys, none for a text without words."""
+    """``doc_id``, a 128-bit digest of the text, its number of shingles and its band keys, none for a text without words."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches):
             words = split_words(part.column("text"))
-            keys = band_keys(signatures(*shingles(words), part.num_rows))
+            rows, hashes, times = shingles(words)
+            keys = band_keys(signatures(rows, hashes, times, part.num_rows))
+            sizes = pa.array(np.bincount(rows, times, part.num_rows).astype(np.int64))
             offsets = np.concatenate([[0], np.cumsum((words.counts > 0) * BANDS)]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[words.counts > 0].ravel().view(np.int64)))
             texts = part.column("text").fill_null("").cast(pa.binary())
             digests = pa.array([hashlib.blake2b(t.as_py(), digest_size=16).digest() for t in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), digests, bands], ["doc_id", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), digests, sizes, bands], ["doc_id", "digest", "size", "bands"])
 
-    return documents.mapInArrow(work, "doc_id long, digest binary, bands array<long>")
+    return documents.mapInArrow(work, "doc_id long, digest binary, size long, bands array<long>")
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
@@ -171,45 +179,113 @@ def with_company(signed: DataFrame) -> DataFrame:
     return signed.join(company, "doc_id", "left").withColumn("company", F.coalesce("company", F.lit(0)))
 
 
-def band_centres(members: DataFrame, turn: int) -> DataFrame:
-    """One document ``b`` of every band in which texts of several classes may still be alike."""
+def band_centres(members: DataFrame) -> DataFrame:
+    """The most typical document ``b`` of every band that holds texts of several classes."""
     centre = F.struct(F.col("doc_id").alias("b"), F.col("class_id").alias("b_class"), F.col("company").alias("b_company"))
-    rank = F.struct("company", -F.col("doc_id")) if turn < 2 else F.xxhash64(F.lit(turn), "band", "doc_id")
-    # by then, two texts alone in a band have been compared, and typical texts with all around them
     centres = members.groupBy("band").agg(
-        F.max_by(centre, rank).alias("centre"),
+        F.max_by(centre, F.struct("company", -F.col("doc_id"))).alias("centre"),
         F.min("class_id").alias("low"),
         F.max("class_id").alias("high"),
-        F.count("*").alias("n"),
     )
-    open_bands = centres.where(f"low < high and n > {2 if turn > 1 else 1}")
-    return stored(open_bands.select("band", "centre.*"), "duplicates-centres")
+    return stored(centres.where("low < high").select("band", "centre.*"), "duplicates-centres")
+
+
+def shingle_bags(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``bag``: a hash of every shingle and the number of its occurrence, so that none is there twice."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced(batches):
+            rows, hashes, times = shingles(split_words(part.column("text")))
+            number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            bag = mix(np.repeat(hashes, times) + number.astype(np.uint64) * _STEP)
+            offsets = np.searchsorted(np.repeat(rows, times), np.arange(part.num_rows + 1)).astype(np.int32)
+            bags = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bag.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), bags], ["doc_id", "bag"])
+
+    return documents.mapInArrow(work, "doc_id long, bag array<long>")
+
+
+def block_pairs(people: DataFrame) -> DataFrame:
+    """Members of bands with several classes, once for every two blocks ``low`` and ``high`` in which they are compared.
+
+    The first ``others`` blocks of a band hold all classes but its largest, the next ``largest`` blocks that one.
+    """
+    members = people.select("doc_id", "class_id", "size", F.explode("bands").alias("band"))
+    parts = members.groupBy("band", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    top = F.max(F.struct("n", "size", "class_id"))
+    bands = parts.groupBy("band").agg(top.alias("top"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.count("*").alias("classes"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_SHINGLES, F.lit(1)))
+    # two texts alone in a band have been compared
+    bands = bands.where("classes > 1 and n > 2").select(
+        "band",
+        F.col("top.class_id").alias("top"),
+        blocks(F.col("top.n"), F.col("top.size")).alias("largest"),
+        blocks(F.col("n") - F.col("top.n"), F.col("size") - F.col("top.size")).alias("others"),
+    )
+    in_top, luck = F.col("class_id") == F.col("top"), F.xxhash64("doc_id")
+    own = F.when(in_top, F.col("others") + F.pmod(luck, "largest")).otherwise(F.pmod(luck, "others"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(in_top, 0).otherwise(F.col("largest")))
+    dealt = members.join(stored(bands, "duplicates-open-bands"), "band").withColumn("own", own).withColumn("met", F.explode(met))
+    pairs = dealt.where("own <> met").select("doc_id", "class_id", "size", "band", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"))
+    return stored(pairs, "duplicates-blocks")
+
+
+def links_in_bands(people: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between all classes that have similar texts in a common band."""
+
+    def work(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, classes, sizes = (block[name].to_numpy() for name in ("doc_id", "class_id", "size"))
+        bags = block["bag"].combine_chunks()
+        _, column, times = np.unique(bags.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(ids)), bags.value_lengths().to_numpy())
+        common = times > 1
+        row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((len(ids), len(ids)))
+        for first in range(0, int(common.sum()), COLUMNS):
+            here = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+            held = np.zeros((len(ids), COLUMNS), np.float32)
+            held[row[here], column[here] - first] = 1
+            shared += held @ held.T
+        alike = (shared >= similarity * (sizes[:, None] + sizes - shared)) | (classes[:, None] == classes)
+        # each text takes the lowest place among those alike until none changes: one link a text is enough
+        lowest, before = np.arange(len(ids)), None
+        while before is None or (lowest != before).any():
+            before, lowest = lowest, np.where(alike, lowest, len(ids)).min(1)
+        apart = classes != classes[lowest]
+        return pa.table({"a": ids[apart], "b": ids[lowest[apart]]})
+
+    pairs = block_pairs(people)
+    bags = stored(shingle_bags(only_members(documents, "doc_id", pairs.select("doc_id"))), "duplicates-bags")
+    return pairs.join(bags, "doc_id").groupBy("band", "low", "high").applyInArrow(work, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``copy_of`` (lowest id with an equal text) and ``class_id`` (lowest id of the group)."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(signed_documents(texts), "duplicates-signed")
-    kinds = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.any_value("bands").alias("bands"))
+    kinds = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
     kinds = stored(kinds, "duplicates-texts")
-    one_each = kinds.where("copy_of is not null").select(F.col("copy_of").alias("doc_id"), "bands")
+    one_each = kinds.where("copy_of is not null").select(F.col("copy_of").alias("doc_id"), "size", "bands")
     one_each = stored(with_company(one_each), "duplicates-company")
-    people, classes, turn = one_each.withColumn("class_id", F.col("doc_id")), None, 0
-    while True:
+    people, found = one_each.withColumn("class_id", F.col("doc_id")), None
+    for turn in range(2):
         bands = F.slice("bands", 1, FIRST_BANDS) if turn == 0 else F.col("bands")
         members = people.select("doc_id", "company", "class_id", F.explode(bands).alias("band"))
-        met = members.join(band_centres(members, turn), "band").where("class_id <> b_class")
+        met = members.join(band_centres(members), "band").where("class_id <> b_class")
         if turn == 0:
             pairs = met.groupBy(F.col("doc_id").alias("a")).agg(F.max_by("b", F.struct("b_company", -F.col("b"))).alias("b"))
         else:
             pairs = met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-        found = stored(similar_pairs(stored(pairs, "duplicates-pairs"), texts, similarity), "duplicates-links")
-        if turn and found.isEmpty():
-            break
-        classes, turn = components(found if classes is None else found.union(classes)), turn + 1
+        links = stored(similar_pairs(stored(pairs, "duplicates-pairs"), texts, similarity), "duplicates-links")
+        classes = components(links if found is None else links.union(found))
+        found = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
         known = classes.withColumnRenamed("id", "doc_id")
         people = one_each.join(known, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         people = stored(people, "duplicates-members")
+    classes = components(found.union(stored(links_in_bands(people, texts, similarity), "duplicates-links")))
     known = classes.withColumnRenamed("id", "copy_of")
     result = signed.join(kinds.select("digest", "copy_of"), "digest").select("doc_id", "copy_of")
     return result.join(known, "copy_of", "left").select("doc_id", "copy_of", F.coalesce("class_id", "copy_of").alias("class_id"))

@@ -100,6 +100,31 @@ def test_near_duplicates_find_all_similar_texts(documents, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_link_copies_of_copies(spark, monkeypatch):
+    """Made-up texts, each an edited copy of an earlier one, so that many are similar to few others."""
+    rng = random.Random(1)
+    made = [[str(rng.random()) for _ in range(150)]]
+    while len(made) < 500:
+        copy = list(rng.choice(made))
+        for place in rng.sample(range(150), rng.randint(2, 5)):
+            copy[place] = str(rng.random())
+        made.append(copy)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string").repartition(8).cache()
+    bands = {r.doc_id: r.bands for r in near_duplicates.signed_documents(table).collect()}
+    bags = [{tuple(t[k : k + 5]) for k in range(146)} for t in made]
+    members, want = {}, list(range(len(made)))
+    for i in range(len(made)):
+        for j in {j for band in bands[i] for j in members.get(band, ())}:
+            if want[i] != want[j] and len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+        for band in bands[i]:
+            members.setdefault(band, []).append(i)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40, raising=False)  # several blocks a band
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert [got[i] for i in range(len(made))] == want
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     first = [" ".join(rng.choice(list("abcd"), 200)) for _ in range(100)]
