@@ -62,8 +62,6 @@ NOTEBOOK_SPACE = {
 PARAM_NAMES = list(NOTEBOOK_SPACE)
 INT_PARAMS = {"n_estimators", "num_leaves", "max_depth", "min_data_in_leaf", "max_bin"}
 UNSUPPORTED = {"lambda_l1", "lambda_l2"}
-FIRST_TREES = 20
-UNSPLIT_TREES = 5
 
 
 # --- parameter candidates ---------------------------------------------------
@@ -161,28 +159,13 @@ def win_pipeline(settings: FitSettings, features: list[str] = FEATURE_COLUMNS) -
     )
 
 
-def splits_run_out(has_split: list[bool]) -> bool:
-    """Whether ``UNSPLIT_TREES`` trees in a row have no split."""
-    return any(not any(has_split[i : i + UNSPLIT_TREES]) for i in range(len(has_split) - UNSPLIT_TREES + 1))
-
-
 def fit_win_model(train: DataFrame, params: dict | None = None, training_rows: int | None = None) -> PipelineModel:
     """Fit the pipeline on rows holding the 16 features and the label.
 
-    Boosting ends early when ``UNSPLIT_TREES`` trees in a row find no split that meets the
-    minimum gain. Trees draw rows and features anew, so a later one might still have found
-    a split; the model can hold fewer trees than requested. Spark cannot stop inside a fit, so the number of trees is
-    doubled from ``FIRST_TREES`` up to the requested one; with one seed, the longer fit starts
-    with the trees of the shorter one.
+    The model holds all requested trees. One without a split doesn't end boosting: trees draw rows
+    and features anew, so a later one may find a split that meets the minimum gain.
     """
-    settings = gbt_settings(params, training_rows)
-    wanted, trees = settings.gbt["maxIter"], FIRST_TREES
-    while True:
-        settings.gbt["maxIter"] = min(trees, wanted)
-        model = win_pipeline(settings).fit(train)
-        if trees >= wanted or splits_run_out([tree.numNodes > 1 for tree in model.stages[-1].trees]):
-            return model
-        trees *= 2
+    return win_pipeline(gbt_settings(params, training_rows)).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -32,13 +32,6 @@ def test_settings_map_leaves_and_gain(spark):
     assert MD.gbt_settings({"lambda_l1": 0.2}).unsupported == {"lambda_l1": 0.2}
 
 
-def test_splits_run_out_after_trees_in_a_row_without_one():
-    none = [False] * MD.UNSPLIT_TREES
-    assert MD.splits_run_out([True, *none, True])
-    assert not MD.splits_run_out([*none[1:], True, *none[1:]])
-    assert not MD.splits_run_out([True])
-
-
 @pytest.fixture(scope="module")
 def small_fit(spark, tmp_path_factory):
     data = TR.TrainingData.prepare(spark, scale_dir("sf0.001"), folder=str(tmp_path_factory.mktemp("train")))
@@ -58,12 +51,11 @@ def test_scores_are_probabilities_with_matching_predictions(small_fit):
     assert MD.tree_count(model) == 5
 
 
-def test_boosting_ends_only_when_no_tree_splits(small_fit):
+def test_fits_hold_all_requested_trees(small_fit):
     data, _ = small_fit
     rows = data.train().count()
-    trees = MD.FIRST_TREES + 5
-    assert MD.tree_count(MD.fit_win_model(data.train(), {"n_estimators": trees, "min_gain_to_split": 1e6}, rows)) == MD.FIRST_TREES
-    assert MD.tree_count(MD.fit_win_model(data.train(), {"n_estimators": trees, "min_data_in_leaf": 1}, rows)) == trees
+    for params in ({"min_gain_to_split": 1e6}, {"min_data_in_leaf": 1}):
+        assert MD.tree_count(MD.fit_win_model(data.train(), {"n_estimators": 25, **params}, rows)) == 25
 
 
 def test_saved_model_scores_the_same(spark, small_fit, tmp_path):
