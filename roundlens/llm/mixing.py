@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roundlens.llm.tables import read, stored
+from roundlens.llm.tables import read, stored, with_row_key
 
 LEVELS = ("domain", "lang", "source")
 EPOCHS = 4
@@ -115,15 +115,17 @@ def mix_sources(
     budget: int | None = None,
     epochs: int = EPOCHS,
     seed: int = SEED,
+    keys: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
     """One row per document and epoch in which it is taken, with ``taken_tokens`` of its tokens.
 
     ``weights`` has ``level``, ``name`` and ``weight`` for nodes of the tree; others weigh 1. Without
     it, nodes weigh their tokens to the power ``DAMPING``, which lifts small sources towards large
     ones. ``budget`` is in tokens, by default as many as the documents have. Sums per leaf are exact.
+    ``keys`` are the columns that name a document in the result, ``doc_id`` among them.
     """
     names = [F.coalesce(F.col(level).cast("string"), F.lit("(none)")).alias(level) for level in levels]
-    measured = stored(documents.select("doc_id", *names, token_count().alias("n_tokens")), "mixing-tokens")
+    measured = stored(documents.select(*keys, *names, token_count().alias("n_tokens")), "mixing-tokens")
     leaves = measured.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"))
     plan = stored(leaf_budgets(leaves, levels, weights, budget, epochs), "mixing-budgets").select(
         *levels,
@@ -135,12 +137,12 @@ def mix_sources(
     ends = stored(prefix_ends(ordered.where("need > 0"), levels), "mixing-ends").withColumnRenamed("need", "_rest")
     cut = ordered.join(ends, list(levels), "left")
     whole = cut.where("whole > 0").select(
-        "doc_id", *levels, F.explode(F.sequence(F.lit(0), F.col("whole").cast("int") - 1)).alias("epoch"),
+        *keys, *levels, F.explode(F.sequence(F.lit(0), F.col("whole").cast("int") - 1)).alias("epoch"),
         "n_tokens", F.col("n_tokens").alias("taken_tokens"),
     )
     last = cut.where("n_tokens > 0").withColumn("epoch", F.col("whole").cast("int"))
     before = last.where("_order < prefix").withColumn("taken_tokens", F.col("n_tokens"))
-    running = F.sum("n_tokens").over(Window.partitionBy(*levels).orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("n_tokens").over(Window.partitionBy(*levels).orderBy("_order", *keys).rowsBetween(Window.unboundedPreceding, 0))
     at_end = (
         last.where("_order = prefix")
         .withColumn("taken_tokens", F.least("n_tokens", F.col("_rest") - running + F.col("n_tokens")))
@@ -159,5 +161,6 @@ def mixed_documents(documents: DataFrame, **settings: object) -> DataFrame:
 
     ``settings`` are those of ``mix_sources``. A document that ends a leaf's prefix stays whole.
     """
-    taken = mix_sources(documents.withColumn("domain", source_domain()), **settings).select("doc_id")
-    return documents.join(taken, "doc_id").select(documents.columns)
+    keyed = with_row_key(documents, "mixing-rows")
+    taken = mix_sources(keyed.withColumn("domain", source_domain()), keys=("doc_id", "_row"), **settings).select("_row")
+    return keyed.join(taken, "_row").select(documents.columns)

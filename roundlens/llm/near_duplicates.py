@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from roundlens.llm.components import components
 from roundlens.llm.hash_filter import only_members
-from roundlens.llm.tables import read, stored
+from roundlens.llm.tables import read, stored, with_row_key
 from roundlens.llm.text_arrays import Words, mix, sliced, split_words, window_hashes
 
 SHINGLE = 5
@@ -292,9 +292,16 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The document with the lowest id of every group of near duplicates, with all its columns."""
-    others = near_duplicates(documents).where("doc_id <> class_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """One row of every group of near duplicates, that with the lowest id, with all its columns.
+
+    Rows are told apart by a key of their own, so repeated ids and missing ones leave one row a group too.
+    """
+    keyed = with_row_key(documents, "duplicates-rows")
+    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    named = classes.select(F.col("doc_id").alias("_row"), "class_id").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = named.groupBy("class_id").agg(first.alias("_row")).select("_row")
+    return keyed.join(kept, "_row", "left_semi").select(documents.columns)
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roundlens.sources.workdir import run_folder
 
@@ -21,3 +22,12 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
+
+def with_row_key(frame: DataFrame, name: str) -> DataFrame:
+    """Store a table with ``_row``, a number of its own for every row, also for repeated ones.
+
+    The low bits differ between partitions, so that filters by these bits stay selective.
+    """
+    number = F.monotonically_increasing_id()
+    spread = F.pmod(F.shiftrightunsigned(number, 33) * 10368889, F.lit(1 << 24))
+    return stored(frame.withColumn("_row", number.bitwiseXOR(spread)), name)

@@ -224,6 +224,13 @@ def test_mixture_meets_the_budget_and_shares_shortages_among_siblings(spark, not
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def test_repeated_and_missing_ids_stand_for_one_row_each(spark):
+    rows = [(1, "a b", "en", "s1")] * 3 + [(None, "c d", "en", "s1"), (None, "c d", "en", "s1"), (2, "a b", "en", "s1")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3)
+    assert sorted(map(tuple, mixing.mixed_documents(table).collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, near_duplicates.one_of_each(table).collect()), key=str) == [rows[0], rows[3]]
+
+
 def test_token_files_round_trip(spark, documents, nothing, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(documents, path, str(tmp_path))
