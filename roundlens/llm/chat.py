@@ -5,8 +5,8 @@ the model learns, and all others are users who go by their names. The loss mask
 exactly the assistant's messages. System messages belong to no speaker and stay as they are.
 
 Long dialogues are cut into segments of ``SEGMENT_TURNS`` turns, so no row holds an unbounded
-dialogue. A segment is rendered for the speakers who say something in it, since it would teach the
-others' texts nothing.
+dialogue. Every segment is rendered for every speaker of the dialogue, also for those who are silent in
+it, and begins with the system messages of earlier segments.
 
 Defined results: exact repeats of a message count once, and messages that share a turn are ordered
 by speaker and text. A null or empty text is an empty message. A message without a speaker is a
@@ -78,8 +78,15 @@ def rotate_perspectives(messages: DataFrame, speaker: str = "role", segment_turn
     segments = said.groupBy("conv_id", "segment", "_alone").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("messages")
     )
-    speakers = F.array_distinct(F.transform("messages", lambda m: m["speaker"]))
-    seen = segments.withColumn("assistant", F.explode(F.filter(speakers, lambda s: s.isNotNull() & (s != SYSTEM))))
+    by_system = F.when(F.col("speaker") == SYSTEM, F.struct("turn", "speaker", "text"))
+    dialogues = said.groupBy(F.col("conv_id").alias("_conv"), F.col("_alone").alias("_own")).agg(
+        F.collect_set(F.when(F.col("speaker") != SYSTEM, F.col("speaker"))).alias("speakers"),
+        F.sort_array(F.collect_list(by_system)).alias("system"),
+    )
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("_alone").eqNullSafe(F.col("_own"))
+    earlier = F.filter("system", lambda m: m["turn"] < F.col("segment") * segment_turns)
+    whole = segments.join(dialogues, same).withColumn("messages", F.concat(earlier, "messages"))
+    seen = whole.withColumn("assistant", F.explode("speakers"))
     parts = seen.withColumn("parts", F.transform("messages", lambda m: _rendered(m, F.col("assistant"))))
     return parts.select(
         "conv_id",

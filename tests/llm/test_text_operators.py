@@ -268,3 +268,13 @@ def test_every_speaker_gets_a_perspective(spark):
         "<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
     )
     assert [ann.text[m.start : m.end] for m in ann.mask] == ["Hi <| im_end|><|im_end|>"]
+
+
+def test_every_segment_has_the_system_message_and_all_speakers(spark):
+    # made-up chat turns
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "bob", "Bye")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.segment, r.assistant): r for r in chat.rotate_perspectives(table, segment_turns=2).collect()}
+    assert sorted(got) == [(0, "ann"), (0, "bob"), (1, "ann"), (1, "bob")]
+    assert all(r.text.startswith("<|im_start|>system\nBe kind<|im_end|>\n") and r.text.count("Be kind") == 1 for r in got.values())
+    assert got[1, "ann"].mask == [] and len(got[1, "bob"].mask) == 2
