@@ -125,6 +125,16 @@ def test_near_duplicates_link_copies_of_copies(spark, monkeypatch):
     assert [got[i] for i in range(len(made))] == want
 
 
+def test_near_duplicates_are_found_beside_an_unlike_centre(spark, monkeypatch):
+    """All texts share their bands, and the first, their centre, is similar to none."""
+    signed, bands = near_duplicates.signed_documents, near_duplicates.F.array(*map(near_duplicates.F.lit, range(25)))
+    monkeypatch.setattr(near_duplicates, "signed_documents", lambda documents: signed(documents).withColumn("bands", bands.cast("array<long>")))
+    made = [" ".join(f"{i}-{k}" for k in range(60)) for i in range(4)]
+    table = spark.createDataFrame(list(enumerate([*made, made[2] + " end"])), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 2}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     first = [" ".join(rng.choice(list("abcd"), 200)) for _ in range(100)]
