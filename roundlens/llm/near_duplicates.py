@@ -58,18 +58,19 @@ _U = np.uint64
 _STEP = np.array([0x9E3779B97F4A7C15], np.uint64)
 
 
-def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(words: Words, length: int = SHINGLE, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, hash and number of occurrences of every distinct shingle, in row order."""
-    starts, counts = words.windows(SHINGLE), words.counts
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    starts, counts = words.windows(length), words.counts
+    short = np.flatnonzero((counts > 0) & (counts < length))
     starts = np.concatenate([starts, words.first[short]])
-    lengths = np.minimum(SHINGLE, np.repeat(counts, counts)[starts])
+    lengths = np.minimum(length, np.repeat(counts, counts)[starts])
     rows = words.row[starts].astype(np.uint64)
     salt = mix(rows + _U(1))
-    _, one, times = np.unique(window_hashes(words.hashes(), starts, lengths) ^ salt, return_index=True, return_counts=True)
+    hashes = window_hashes(words.hashes(fold_case), starts, lengths)
+    _, one, times = np.unique(hashes ^ salt, return_index=True, return_counts=True)
     order = np.argsort(one, kind="stable")
     one, times = one[order], times[order]
-    hashes = window_hashes(words.hashes(), starts[one], lengths[one])
+    hashes = hashes[one]
     by_row = np.argsort(rows[one], kind="stable")
     return rows[one][by_row].astype(np.int64), hashes[by_row], times[by_row]
 
