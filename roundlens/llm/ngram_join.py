@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 
 from roundlens.llm.components import components
 from roundlens.llm.hash_filter import HashFilter, only_members
-from roundlens.llm.near_duplicates import shingles
 from roundlens.llm.tables import read, stored
-from roundlens.llm.text_arrays import mix, sliced, split_words
+from roundlens.llm.text_arrays import mix, sliced, split_words, window_hashes
 
 SHINGLE = 4
 SIMILARITY = 85
@@ -45,30 +44,44 @@ COUNTED_TOGETHER = 1 << 20
 LONGEST_DEMAND = 24
 #: Work of comparing two whole sets, against one of looking at a common shingle.
 COMPARISON = 50
+#: Stands for a missing id, behind all others.
+NO_ID = 2**63 - 1
 
 _OTHER = np.uint64(0x9E3779B97F4A7C15)
+_HASH_BITS = np.uint64(60)
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Row and hash of every distinct shingle, in row order, and a 128-bit key of each row's whole set."""
-    rows, hashes, _ = shingles(split_words(column), SHINGLE, fold_case=True)
-    ends = np.searchsorted(rows, np.arange(len(column) + 1))
-    sums = [np.concatenate([[0], np.cumsum(mix(hashes ^ salt))]).astype(np.uint64) for salt in (np.uint64(0), _OTHER)]
-    keys = np.stack([s[ends[1:]] - s[ends[:-1]] for s in sums], axis=1)
-    keys = pa.Array.from_buffers(pa.binary(16), len(column), [None, pa.py_buffer(keys.tobytes())])
-    return rows, hashes, keys.cast(pa.binary())
+def ordered_sets(column: pa.Array, filters: Iterable[HashFilter] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of all texts in a row, rare ones first in each text, and each text's number of them.
 
-
-def set_keys(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``node`` (the key of the document's set) and ``n_shingles``."""
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches):
-            rows, _, keys = shingle_sets(part.column("text"))
-            sizes = pa.array(np.bincount(rows, minlength=part.num_rows).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), keys, sizes], ["doc_id", "node", "n_shingles"])
-
-    return documents.mapInArrow(work, "doc_id long, node binary, n_shingles long")
+    A shingle is a number: its hash in the lower 60 bits, and above them how many ``filters`` hold it.
+    """
+    words = split_words(column)
+    starts, counts = words.windows(SHINGLE), words.counts
+    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    starts = np.sort(np.concatenate([starts, words.first[short]]))
+    lengths = np.minimum(SHINGLE, np.repeat(counts, counts)[starts])
+    shingles = window_hashes(words.hashes(fold_case=True), starts, lengths) >> np.uint64(64) - _HASH_BITS
+    for held in filters:
+        shingles += held.may_hold(shingles).astype(np.uint64) << _HASH_BITS
+    ends = np.searchsorted(starts, words.first)
+    sets = [np.unique(shingles[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
+    return np.concatenate([shingles[:0], *sets]), np.array(list(map(len, sets)), np.int64)
+
+
+def set_keys(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A 128-bit key of each set; neither the order of its shingles nor their frequency changes it."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    hashes = shingles & (np.uint64(1) << _HASH_BITS) - np.uint64(1)
+    sums = np.zeros((2, len(shingles) + 1), np.uint64)
+    np.cumsum(mix(hashes ^ np.array([[0], [_OTHER]], np.uint64)), axis=1, out=sums[:, 1:])
+    keys = (sums[:, ends[1:]] - sums[:, ends[:-1]]).T.copy()
+    return pa.Array.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys.tobytes())]).cast(pa.binary())
+
+
+def _lists(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))
 
 
 def frequency_filters(documents: DataFrame) -> list[HashFilter]:
@@ -86,7 +99,7 @@ def frequency_filters(documents: DataFrame) -> list[HashFilter]:
             return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
 
         for part in sliced(batches):
-            held.append(shingle_sets(part.column("text"))[1])
+            held.append(ordered_sets(part.column("text"))[0])
             size += len(held[-1])
             if size >= COUNTED_TOGETHER:
                 yield counted()
@@ -121,30 +134,20 @@ def demands(sizes: np.ndarray, least: np.ndarray, first: np.ndarray, partners: n
 
 
 def prefixes(documents: DataFrame, filters: list[HashFilter], similarity: int) -> DataFrame:
-    """One row per distinct set: ``node``, ``size``, ``demand`` and ``prefix``, an array of shingles."""
+    """``doc_id``, ``node`` (the key of the document's set), its ``size``, its ``demand`` and its ``prefix``."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches):
-            rows, hashes, keys = shingle_sets(part.column("text"))
-            level = np.zeros(len(hashes), np.int64)
-            for held in filters:
-                level += held.may_hold(hashes)
-            order = np.lexsort((hashes, level, rows))
-            hashes, level = hashes[order], level[order]
-            sizes = np.bincount(rows, minlength=part.num_rows)
-            first = np.cumsum(sizes) - sizes
-            least = -(-similarity * sizes // 100)
+            shingles, sizes = ordered_sets(part.column("text"), filters)
+            first, least = np.cumsum(sizes) - sizes, -(-similarity * sizes // 100)
+            level = (shingles >> _HASH_BITS).astype(np.int64)
             demand = demands(sizes, least, first, np.where(level > 0, float(STEP) ** level, 0))
-            lengths = np.where(sizes > 0, np.minimum(sizes - least + demand, sizes), 0)
-            taken = np.arange(len(hashes)) - np.repeat(first, sizes) < np.repeat(lengths, sizes)
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[taken].view(np.int64)))
-            columns = [keys, pa.array(sizes.astype(np.int32)), pa.array(demand.astype(np.int32)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "demand", "prefix"]).filter(pa.array(sizes > 0))
-
-    found = documents.select("text").mapInArrow(work, "node binary, size int, demand int, prefix array<long>")
-    first = (F.any_value(name).alias(name) for name in ("size", "demand", "prefix"))
-    return stored(found.groupBy("node").agg(*first), "ngrams-prefixes")
+            lengths = np.minimum(sizes - least + demand, sizes)
+            taken = np.arange(len(shingles)) - np.repeat(first, sizes) < np.repeat(lengths, sizes)
+            columns = [set_keys(shingles, sizes), pa.array(sizes), pa.array(demand), _lists(shingles[taken], lengths)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "node", "size", "demand", "prefix"])
+
+    return documents.mapInArrow(work, "doc_id long, node binary, size long, demand long, prefix array<long>")
 
 
 def postings(nodes: DataFrame) -> DataFrame:
@@ -160,24 +163,43 @@ def postings(nodes: DataFrame) -> DataFrame:
     return stored(rows.drop("crowd").join(company, "node"), "ngrams-members")
 
 
-def similar(common: Column, size: Column, other: Column, similarity: int) -> Column:
-    """Whether sets of two sizes with so many common shingles are similar enough."""
-    return 100 * common >= similarity * (size + other - common)
+def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``set``, all its shingles, of at least the documents whose ``doc_id`` is in ``wanted``."""
+    known = HashFilter.of(wanted, "doc_id")
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for part in sliced([batch.filter(pa.array(known.may_hold(ids)))]):
+                shingles, sizes = ordered_sets(part.column("text"))
+                yield pa.RecordBatch.from_arrays([set_keys(shingles, sizes), _lists(shingles, sizes)], ["node", "set"])
+
+    return documents.mapInArrow(work, "node binary, set array<long>").groupBy("node").agg(F.any_value("set").alias("set"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``a``, ``b`` of sets that are similar, compared in full."""
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
+    sets = stored(whole_sets(documents, wanted), "ngrams-sets")
     first, second = (sets.select(F.col("node").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     both = pairs.select("a", "b").join(first, "a").join(second, "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(similar(common, F.size("set_a"), F.size("set_b"), similarity)).select("a", "b")
+    common, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
+    return both.where(100 * common >= similarity * (sizes - common)).select("a", "b")
 
 
-def pairs_with_centres(members: DataFrame, one_each: bool) -> DataFrame:
+def near_in_size(size: Column, other: Column, similarity: int) -> Column:
+    """Whether sets of two sizes can be similar enough at all."""
+    return 100 * F.least(size, other) >= similarity * F.greatest(size, other)
+
+
+def pairs_with_centres(members: DataFrame, similarity: int, one_each: bool) -> DataFrame:
     """Pairs of sets in different components: each with the centre of a shingle it holds, or of all of them."""
-    centre = F.max_by(F.struct(F.col("node").alias("b"), F.col("class_id").alias("b_class"), F.col("company").alias("b_company")), F.struct("company", "node"))
-    centres = members.groupBy("shingle").agg(centre.alias("centre"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    met = members.join(centres.where("low < high").select("shingle", "centre.*"), "shingle").where("class_id <> b_class")
+    centre = F.struct(*(F.col(name).alias(other) for name, other in (("node", "b"), ("class_id", "b_class"), ("company", "b_company"), ("size", "b_size"))))
+    centres = members.groupBy("shingle").agg(
+        F.max_by(centre, F.struct("company", "node")).alias("centre"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
+    )
+    met = members.join(centres.where("low < high").select("shingle", "centre.*"), "shingle")
+    met = met.where((F.col("class_id") != F.col("b_class")) & near_in_size(F.col("size"), F.col("b_size"), similarity))
     if one_each:
         return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("b_company", "b")).alias("b"))
     return met.select(F.col("node").alias("a"), "b").distinct()
@@ -190,9 +212,9 @@ def pairs_between_components(members: DataFrame, similarity: int) -> DataFrame:
     rows = members.join(stored(tops.where("classes > 1").drop("classes"), "ngrams-open"), "shingle")
     rows = stored(rows.withColumn("in_top", F.col("class_id") == F.col("top")).drop("top", "company"), "ngrams-open-members")
     a, b = rows.where("not in_top").alias("a"), rows.alias("b")
-    lower, higher = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    fits = near_in_size(F.col("a.size"), F.col("b.size"), similarity)
     once = F.col("b.in_top") | (F.col("a.node") < F.col("b.node"))
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") != F.col("b.class_id")) & once & (100 * lower >= similarity * higher))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") != F.col("b.class_id")) & once & fits)
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
     met = met.select(
         F.least("a.node", "b.node").alias("a"),
@@ -209,46 +231,31 @@ def pairs_between_components(members: DataFrame, similarity: int) -> DataFrame:
 
 def shingle_components(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id among all documents that links lead to."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keyed = stored(set_keys(texts), "ngrams-keys")
-    members = postings(prefixes(texts, frequency_filters(texts), similarity))
-    sets = stored(compared_sets(texts, members), "ngrams-sets")
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    keyed = stored(prefixes(texts, frequency_filters(texts), similarity), "ngrams-prefixes")
+    first = (F.any_value(name).alias(name) for name in ("size", "demand", "prefix"))
+    nodes = stored(keyed.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *first), "ngrams-nodes")
+    members = postings(nodes)
     found, people = None, members.withColumn("class_id", F.col("node"))
     for search in (
-        lambda rows: pairs_with_centres(rows, one_each=True),
-        lambda rows: pairs_with_centres(rows, one_each=False),
+        lambda rows: pairs_with_centres(rows, similarity, one_each=True),
+        lambda rows: pairs_with_centres(rows, similarity, one_each=False),
         lambda rows: pairs_between_components(rows, similarity),
     ):
-        links = stored(linked(stored(search(people), "ngrams-pairs"), sets, similarity), "ngrams-links")
+        links = stored(linked(stored(search(people), "ngrams-pairs"), nodes, texts, similarity), "ngrams-links")
         classes = components(links if found is None else links.union(found))
         found = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
         known = classes.withColumnRenamed("id", "node")
-        people = stored(members.join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node")), "ngrams-people")
-    grouped = keyed.where("n_shingles > 0").join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-    grouped = stored(grouped.select("doc_id", "n_shingles", "class_id"), "ngrams-grouped")
+        people = members.join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    grouped = nodes.select("node", "doc_id").join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     lowest = grouped.groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
-    alone = keyed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.join(lowest, "class_id").select("doc_id", "n_shingles", "component_id").union(alone)
-
-
-def compared_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and ``set``, all its shingles, of every set that shares a prefix shingle with another."""
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches):
-            rows, hashes, keys = shingle_sets(part.column("text"))
-            offsets = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64)))
-            known = wanted.may_hold(first_half(keys))
-            yield pa.RecordBatch.from_arrays([keys, sets], ["node", "set"]).filter(pa.array(known))
-
-    def first_half(keys: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(keys.to_pylist()), ">i8")[::2].astype(np.int64)
-
-    nodes = members.select("node").distinct()
-    wanted = HashFilter.of(nodes, F.conv(F.hex(F.substring("node", 1, 8)), 16, -10).cast("long"))
-    found = texts.select("text").mapInArrow(work, "node binary, set array<long>")
-    return found.groupBy("node").agg(F.any_value("set").alias("set")).join(nodes, "node", "left_semi")
+    named = stored(grouped.join(lowest, "class_id").select("node", "component_id"), "ngrams-components")
+    result = keyed.select("doc_id", "node", "size").join(named, "node", "left")
+    return result.select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.nullif(F.coalesce("component_id", "doc_id"), F.lit(NO_ID)).alias("component_id"),
+    )
 
 
 def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
