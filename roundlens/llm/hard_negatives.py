@@ -17,7 +17,7 @@ clusters need nearly all blocks. The result is exact in every case. Tasks hold o
 Defined results: higher scores come first, equal ones by the lower id. Rows with the anchor's own id are
 never its positives or negatives. If several rows share an anchor's id, each is an anchor of its own.
 A shorter vector counts as filled up with zeros. Positives with a negative score have an empty window.
-Scores must stay below 2**62. An empty table gives no rows. Additional columns are ignored.
+Scores must stay below 2**56. An empty table gives no rows. Additional columns are ignored.
 """
 
 from __future__ import annotations

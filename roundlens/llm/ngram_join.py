@@ -13,9 +13,9 @@ The order only has to be the same for all documents. How frequent a shingle is g
 texts and is kept in a few bit filters of fixed size, one for each power of ``STEP``.
 
 **Large groups.** Documents with equal sets take part once. Among edited copies of one text every two meet,
-so they are first compared with one centre each, the document that shares most with others. After that,
-only shingles whose documents still belong to several components are searched in full, and only documents
-outside the largest of these components are compared with the others. No link between two components is
+so they are first compared with one centre each, the document that shares most with others, until few such
+pairs are left. Then only shingles whose documents still belong to several components are searched in full,
+and only documents outside the largest of these components are compared with the others. No link between two components is
 missed by this, since every pair of theirs is still compared.
 
 Defined results: null and empty texts have no shingles and no links. A text of one to three words is one
@@ -44,6 +44,8 @@ COUNTED_TOGETHER = 1 << 20
 LONGEST_DEMAND = 24
 #: Work of comparing two whole sets, against one of looking at a common shingle.
 COMPARISON = 50
+#: Looks at common shingles, for each row of a prefix, that are cheaper than another round with centres.
+VISITS = 20
 #: Stands for a missing id, behind all others.
 NO_ID = 2**63 - 1
 
@@ -84,6 +86,14 @@ def _lists(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))
 
 
+def spreads(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """How many shingles of each set fall on each of 256 hash values; 127 stands for 127 or more."""
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.bincount(rows << 8 | (shingles >> np.uint64(24) & np.uint64(255)).astype(np.int64), minlength=len(sizes) << 8)
+    offsets = pa.array(np.arange(0, len(counts) + 1, 256, dtype=np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.minimum(counts, 127).astype(np.int8)))
+
+
 def frequency_filters(documents: DataFrame) -> list[HashFilter]:
     """Filters of the shingles found in at least ``STEP``, ``STEP ** 2``, ``STEP ** 3`` and so on documents.
 
@@ -134,7 +144,7 @@ def demands(sizes: np.ndarray, least: np.ndarray, first: np.ndarray, partners: n
 
 
 def prefixes(documents: DataFrame, filters: list[HashFilter], similarity: int) -> DataFrame:
-    """``doc_id``, ``node`` (the key of the document's set), its ``size``, its ``demand`` and its ``prefix``."""
+    """``doc_id``, ``node`` (the key of the document's set), its ``size``, ``demand``, ``spread`` and ``prefix``."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches):
@@ -144,10 +154,11 @@ def prefixes(documents: DataFrame, filters: list[HashFilter], similarity: int) -
             demand = demands(sizes, least, first, np.where(level > 0, float(STEP) ** level, 0))
             lengths = np.minimum(sizes - least + demand, sizes)
             taken = np.arange(len(shingles)) - np.repeat(first, sizes) < np.repeat(lengths, sizes)
-            columns = [set_keys(shingles, sizes), pa.array(sizes), pa.array(demand), _lists(shingles[taken], lengths)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "node", "size", "demand", "prefix"])
+            columns = [part.column("doc_id"), set_keys(shingles, sizes), pa.array(sizes), pa.array(demand)]
+            columns += [spreads(shingles, sizes), _lists(shingles[taken], lengths)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "demand", "spread", "prefix"])
 
-    return documents.mapInArrow(work, "doc_id long, node binary, size long, demand long, prefix array<long>")
+    return documents.mapInArrow(work, "doc_id long, node binary, size long, demand long, spread array<tinyint>, prefix array<long>")
 
 
 def postings(nodes: DataFrame) -> DataFrame:
@@ -177,14 +188,33 @@ def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.mapInArrow(work, "node binary, set array<long>").groupBy("node").agg(F.any_value("set").alias("set"))
 
 
+def possible(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
+    """The pairs without most of those that can't be similar.
+
+    Two sets have at most as many common shingles on a hash value as the smaller of their counts there.
+    """
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    some = stored(nodes.select("node", "size", "spread").join(named, "node", "left_semi"), "ngrams-spreads")
+    first, second = (some.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("spread").alias(f"spread_{c}")) for c in "ab")
+    both = pairs.select("a", "b").join(first, "a").join(second, "b")
+    lower = F.least("size_a", "size_b")
+    most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda n, x: n + F.when(x < 127, x.cast("long")).otherwise(lower))
+    return both.where(similar(F.least(most, lower), F.col("size_a") + F.col("size_b"), similarity)).select("a", "b")
+
+
+def similar(common: Column, sizes: Column, similarity: int) -> Column:
+    """Whether two sets with so many common shingles, and so many together, are similar enough."""
+    return 100 * common >= similarity * (sizes - common)
+
+
 def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``a``, ``b`` of sets that are similar, compared in full."""
+    pairs = stored(possible(pairs, nodes, similarity), "ngrams-possible")
     wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
-    sets = stored(whole_sets(documents, wanted), "ngrams-sets")
+    sets = whole_sets(documents, wanted)
     first, second = (sets.select(F.col("node").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    both = pairs.select("a", "b").join(first, "a").join(second, "b")
-    common, sizes = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
-    return both.where(100 * common >= similarity * (sizes - common)).select("a", "b")
+    both = pairs.join(first, "a").join(second, "b")
+    return both.where(similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b"), similarity)).select("a", "b")
 
 
 def near_in_size(size: Column, other: Column, similarity: int) -> Column:
@@ -192,25 +222,29 @@ def near_in_size(size: Column, other: Column, similarity: int) -> Column:
     return 100 * F.least(size, other) >= similarity * F.greatest(size, other)
 
 
-def pairs_with_centres(members: DataFrame, similarity: int, one_each: bool) -> DataFrame:
-    """Pairs of sets in different components: each with the centre of a shingle it holds, or of all of them."""
+def pairs_with_centres(members: DataFrame, similarity: int) -> DataFrame:
+    """One pair for each set that shares a shingle with another component: with the most typical set among them."""
     centre = F.struct(*(F.col(name).alias(other) for name, other in (("node", "b"), ("class_id", "b_class"), ("company", "b_company"), ("size", "b_size"))))
     centres = members.groupBy("shingle").agg(
         F.max_by(centre, F.struct("company", "node")).alias("centre"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
     )
     met = members.join(centres.where("low < high").select("shingle", "centre.*"), "shingle")
     met = met.where((F.col("class_id") != F.col("b_class")) & near_in_size(F.col("size"), F.col("b_size"), similarity))
-    if one_each:
-        return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("b_company", "b")).alias("b"))
-    return met.select(F.col("node").alias("a"), "b").distinct()
+    return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("b_company", "b")).alias("b"))
 
 
-def pairs_between_components(members: DataFrame, similarity: int) -> DataFrame:
-    """All pairs of sets in different components that share enough of their prefixes to be similar."""
+def open_shingles(members: DataFrame) -> DataFrame:
+    """Shingles held in several components: the largest of these (``top``), and how many pairs a full search visits."""
     parts = members.groupBy("shingle", "class_id").agg(F.count("*").alias("n"))
-    tops = parts.groupBy("shingle").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("top"), F.count("*").alias("classes"))
-    rows = members.join(stored(tops.where("classes > 1").drop("classes"), "ngrams-open"), "shingle")
-    rows = stored(rows.withColumn("in_top", F.col("class_id") == F.col("top")).drop("top", "company"), "ngrams-open-members")
+    tops = parts.groupBy("shingle").agg(F.max(F.struct("n", "class_id")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("classes"))
+    visits = (F.col("n") - F.col("top.n")) * F.col("n")
+    return stored(tops.where("classes > 1").select("shingle", F.col("top.class_id").alias("top"), visits.alias("visits")), "ngrams-open")
+
+
+def pairs_between_components(members: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:
+    """All pairs of sets in different components that share enough of their prefixes to be similar."""
+    rows = members.join(shingles.drop("visits"), "shingle")
+    rows = rows.withColumn("in_top", F.col("class_id") == F.col("top")).drop("top", "company")
     a, b = rows.where("not in_top").alias("a"), rows.alias("b")
     fits = near_in_size(F.col("a.size"), F.col("b.size"), similarity)
     once = F.col("b.in_top") | (F.col("a.node") < F.col("b.node"))
@@ -224,29 +258,30 @@ def pairs_between_components(members: DataFrame, similarity: int) -> DataFrame:
         rest.alias("rest"),
     )
     # behind the last common prefix shingle, no more can be common than the shorter rest
-    pairs = met.groupBy("a", "b").agg(F.count("*").alias("common"), F.min("rest").alias("rest"), F.first("demand").alias("demand"), F.first("sizes").alias("sizes"))
-    most = F.col("common") + F.col("rest")
-    return pairs.where((F.col("common") >= F.col("demand")) & (100 * most >= similarity * (F.col("sizes") - most)))
+    pairs = met.groupBy("a", "b", "demand", "sizes").agg(F.count("*").alias("common"), F.min("rest").alias("rest"))
+    return pairs.where((F.col("common") >= F.col("demand")) & similar(F.col("common") + F.col("rest"), F.col("sizes"), similarity))
 
 
 def shingle_components(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id among all documents that links lead to."""
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     keyed = stored(prefixes(texts, frequency_filters(texts), similarity), "ngrams-prefixes")
-    first = (F.any_value(name).alias(name) for name in ("size", "demand", "prefix"))
+    first = (F.any_value(name).alias(name) for name in ("size", "demand", "spread", "prefix"))
     nodes = stored(keyed.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *first), "ngrams-nodes")
     members = postings(nodes)
-    found, people = None, members.withColumn("class_id", F.col("node"))
-    for search in (
-        lambda rows: pairs_with_centres(rows, similarity, one_each=True),
-        lambda rows: pairs_with_centres(rows, similarity, one_each=False),
-        lambda rows: pairs_between_components(rows, similarity),
-    ):
-        links = stored(linked(stored(search(people), "ngrams-pairs"), nodes, texts, similarity), "ngrams-links")
+    n_members, found, complete = members.count(), None, False
+    people = members.withColumn("class_id", F.col("node"))
+    while not complete:
+        shingles = open_shingles(people)
+        visits = shingles.agg(F.sum("visits")).first()[0] or 0
+        # centres are only worth another round if they link large groups
+        complete = visits <= VISITS * n_members or (found is not None and links.isEmpty())
+        pairs = pairs_between_components(people, shingles, similarity) if complete else pairs_with_centres(people, similarity)
+        links = stored(linked(stored(pairs, "ngrams-pairs"), nodes, texts, similarity), "ngrams-links")
         classes = components(links if found is None else links.union(found))
         found = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
         known = classes.withColumnRenamed("id", "node")
-        people = members.join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+        people = stored(members.join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node")), "ngrams-people") if not complete else None
     grouped = nodes.select("node", "doc_id").join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     lowest = grouped.groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
     named = stored(grouped.join(lowest, "class_id").select("node", "component_id"), "ngrams-components")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -25,45 +26,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from roundlens.llm.tables import read, stored
 from roundlens.llm.text_arrays import sliced
+from roundlens.llm.token_files import TextEncoder, byte_alphabet
 
 SLICE = 1 << 17
-ALIGNED = "doc_id long, groups array<struct<a array<int>, b array<int>>>, links array<struct<a int, b int, times int>>"
+KNOWN_WORDS = 400_000
 
 
 class BytePieces:
-    """Tokenizer A: a byte-level vocabulary file of the tokenizers library."""
+    """Tokenizer A: a byte-level vocabulary file of the tokenizers library. It spells every text without loss."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        printable = [b for b in range(256) if 0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or b >= 0xAE]
-        hidden = [b for b in range(256) if b not in printable]
-        # the byte-level alphabet: printable bytes stand for themselves, others for U+0100 and on
-        alphabet = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-        entries = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.pieces = [bytes(map(alphabet.__getitem__, entry)) for entry in entries]
+        self.encoder = TextEncoder(path, special_as_text=True)
+        tokenizer = self.encoder.tokenizer
+        alphabet = {chr(shown): byte for byte, shown in byte_alphabet().items()}
+        self.sizes = np.array([len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())])
+        if not all(map(alphabet.__contains__, set("".join(tokenizer.get_vocab())))):
+            raise ValueError(f"{path} has no byte-level vocabulary")
 
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(" " + text, add_special_tokens=False).ids
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.encoder.ids(" " + text), self.encoder.kind)
 
 
-class WordPieces:
-    """Tokenizer B: a sentencepiece model that puts a space before the text."""
+class WordPieces(dict):
+    """Tokenizer B: a sentencepiece model that puts a space before the text.
+
+    If none of its pieces reaches over a space into the next word, the ids of a text are those of its words
+    in a row, and each word is encoded once. Words that it can't spell without loss are kept as None.
+    """
 
     def __init__(self, path: str):
         self.model = SentencePieceProcessor(model_file=path)
-        self.pieces = [self.bytes_of(i) for i in range(self.model.get_piece_size())]
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.by_word = not any("▁" in name[1:] and name.strip("▁") for name in names)
+        self.pieces = [bytes([int(name[1:-1], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.sizes = np.array(list(map(len, self.pieces)))
 
-    def bytes_of(self, i: int) -> bytes:
-        piece = self.model.id_to_piece(i)
-        return bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
+    def whole(self, text: str) -> bytes | None:
+        ids = self.model.encode(text, num_threads=1)
+        fits = b"".join(map(self.pieces.__getitem__, ids)) == (" " + text).encode()
+        return np.array(ids, np.int32).tobytes() if fits else None
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.whole(word)
+        if len(self) < KNOWN_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray | None:
+        words = text.split(" ")
+        parts = [self.whole(text)] if "" in words or not self.by_word else list(map(self.__getitem__, words))
+        return None if None in parts else np.frombuffer(b"".join(parts), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -95,40 +110,89 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
 
 
+@dataclass
+class Alignment:
+    """The aligned tokens of some documents, one after the other.
+
+    ``a`` and ``b`` hold token ids, ``group_a`` and ``group_b`` the number of each token's group, and ``row_a``
+    and ``row_b`` that of its document. ``link_a`` and ``link_b`` are places of linked tokens.
+    """
+
+    a: np.ndarray
+    b: np.ndarray
+    row_a: np.ndarray
+    row_b: np.ndarray
+    group_a: np.ndarray
+    group_b: np.ndarray
+    link_a: np.ndarray
+    link_b: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None], path_a: str, path_b: str) -> Alignment:
+        tokenizers = _tokenizers(path_a, path_b)
+        nothing = np.zeros(0, np.int64)
+        spelled = [[t.encode(text) if text else None for t in tokenizers] for text in texts]
+        spelled = [(a, b) if b is not None else (nothing, nothing) for a, b in spelled]
+        (a, row_a, start_a, end_a), (b, row_b, start_b, end_b) = (
+            cls.places([pair[side] for pair in spelled], tokenizers[side].sizes) for side in (0, 1)
+        )
+        groups = coalesced(np.concatenate([start_a, start_b]), np.concatenate([end_a, end_b]))
+        return cls(a, b, row_a, row_b, groups[: len(a)], groups[len(a) :], *overlaps(start_a, end_a, start_b, end_b))
+
+    @staticmethod
+    def places(spelled: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids, documents, starts and ends of one side's tokens; all documents are laid out in a row."""
+        ids = np.concatenate([np.zeros(0, np.int64), *spelled]).astype(np.int64)
+        ends = np.cumsum(sizes[ids])
+        return ids, np.repeat(np.arange(len(spelled)), list(map(len, spelled))), ends - sizes[ids], ends
+
+    def written_groups(self, n_rows: int) -> list[str]:
+        """Each document's groups as text: ``a1,a2|b1;a3|b2,b3``."""
+        last_a, last_b = (np.diff(group, append=-1) != 0 for group in (self.group_a, self.group_b))
+        ends_a, ends_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        before_b = np.concatenate([[0], ends_b])
+        signs = np.empty(len(self.a) + len(self.b), np.int64)
+        signs[np.arange(len(self.a)) + before_b[self.group_a]] = self.a * 3 + last_a
+        signs[np.arange(len(self.b)) + ends_a[self.group_b]] = self.b * 3 + last_b * 2
+        names = _Names()
+        cuts = np.searchsorted(self.row_a, np.arange(n_rows + 1)) + np.searchsorted(self.row_b, np.arange(n_rows + 1))
+        return ["".join(map(names.__getitem__, signs[i:j].tolist()))[:-1] for i, j in zip(cuts, cuts[1:], strict=False)]
+
+
+class _Names(dict):
+    """Ids with the sign behind them: a comma, a bar after the last A token of a group, a semicolon after its last B token."""
+
+    def __missing__(self, sign: int) -> str:
+        self[sign] = name = f"{sign // 3}{',|;'[sign % 3]}"
+        return name
+
+
+def _lists(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), values)
+
+
 def aligned_texts(documents: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """``doc_id``, ``groups`` (the ids of both tokenizers in each) and ``links`` (linked ids, and how many times).
+    """One row per document with all its groups, as text: ``a1,a2|b1;a3|b2,b3`` is two groups of ids.
 
-    ``path_a`` is a byte-level file of the tokenizers library, ``path_b`` a sentencepiece model.
+    Columns: ``doc_id``, the numbers of tokens and groups ``n_a``, ``n_b`` and ``n_groups``, ``groups``, and
+    ``links``: the linked ids ``a`` and ``b``, and how many ``times`` they are linked. ``path_a`` is a byte-level
+    file of the tokenizers library, ``path_b`` a sentencepiece model.
     """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(path_a, path_b)
-        sizes = [np.array(list(map(len, t.pieces))) for t in tokenizers]
         for part in sliced(batches, size=SLICE):
-            spelled = []
-            for text in part.column("text").to_pylist():
-                ids = [t.encode(text) if text else [] for t in tokenizers]
-                whole = (" " + text).encode() if text else b""
-                fits = all(b"".join(map(t.pieces.__getitem__, i)) == whole for t, i in zip(tokenizers, ids, strict=True))
-                spelled.append(ids if fits else [[], []])
-            counts = [np.array([len(ids[side]) for ids in spelled]) for side in (0, 1)]
-            a, b = (np.array([i for ids in spelled for i in ids[side]], np.int64) for side in (0, 1))
-            end_a, end_b = np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b])
-            start_a, start_b = end_a - sizes[0][a], end_b - sizes[1][b]
-            groups = coalesced(np.concatenate([start_a, start_b]), np.concatenate([end_a, end_b]))
-            per_group = [np.bincount(g, minlength=groups.max(initial=-1) + 1) for g in (groups[: len(a)], groups[len(a) :])]
-            columns = [_lists(pa.array(i.astype(np.int32)), n) for i, n in zip((a, b), per_group, strict=True)]
-            row_a = np.repeat(np.arange(part.num_rows), counts[0])
-            row_of_group = row_a[np.cumsum(per_group[0]) - 1]
-            grouped = _lists(pa.StructArray.from_arrays(columns, ["a", "b"]), np.bincount(row_of_group, minlength=part.num_rows))
-            i, j = overlaps(start_a, end_a, start_b, end_b)
+            n, found = part.num_rows, Alignment.of(part.column("text").to_pylist(), path_a, path_b)
+            heads = np.diff(found.group_a, prepend=-1) != 0
+            counts = [np.bincount(rows, minlength=n) for rows in (found.row_a, found.row_b, found.row_a[heads])]
             # row, A id and B id in one number, 21 bits for each id
-            links, times = np.unique(row_a[i] << 42 | a[i] << 21 | b[j], return_counts=True)
-            columns = [pa.array(x.astype(np.int32)) for x in (links >> 21 & 0x1FFFFF, links & 0x1FFFFF, times)]
-            linked = _lists(pa.StructArray.from_arrays(columns, ["a", "b", "times"]), np.bincount(links >> 42, minlength=part.num_rows))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), grouped, linked], ["doc_id", "groups", "links"])
+            links, times = np.unique(found.row_a[found.link_a] << 42 | found.a[found.link_a] << 21 | found.b[found.link_b], return_counts=True)
+            fields = [pa.array(x.astype(np.int32)) for x in (links >> 21 & 0x1FFFFF, links & 0x1FFFFF, times)]
+            linked = _lists(pa.StructArray.from_arrays(fields, ["a", "b", "times"]), np.bincount(links >> 42, minlength=n))
+            columns = [part.column("doc_id"), *map(pa.array, counts), pa.array(found.written_groups(n), pa.string()), linked]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, ALIGNED)
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a int, b int, times int>>"
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(work, schema)
 
 
 def translation_table(links: DataFrame) -> DataFrame:
@@ -144,26 +208,15 @@ def alignment_summary(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
     paths = (os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    aligned = aligned_texts(read(spark, folder, "documents"), *paths)
-    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
-    spelled = F.transform("groups", lambda g: F.concat(F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ",")))
-    described = aligned.select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        tokens("a").alias("n_a"),
-        tokens("b").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.when(F.size("groups") > 0, F.sha2(F.array_join(spelled, ";"), 256)).otherwise("").alias("groups_sha256"),
-        "links",
-    )
-    described = stored(described, "alignment-documents")
-    known = stored(translation_table(described), "alignment-table")
-    of_document = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
-    links = described.select(*of_document, F.explode_outer("links").alias("link")).select(*of_document, "link.*")
-    times = F.coalesce("times", F.lit(0))
-    summed = links.join(known, ["a", "b"], "left").groupBy(of_document).agg(
-        F.sum(times).alias("n_links"),
-        F.sum(F.when(F.col("documents") == F.col("most"), times).otherwise(0)).alias("n_best"),
-        F.coalesce(F.sum(times * F.col("documents")), F.lit(0)).alias("count_sum"),
+    aligned = aligned_texts(read(spark, folder, "documents"), *paths).withColumn("row", F.monotonically_increasing_id())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment-documents")
+    links = aligned.select("row", F.inline("links"))
+    usual = F.col("documents") == F.col("most")
+    summed = links.join(stored(translation_table(aligned), "alignment-table"), ["a", "b"]).groupBy("row").agg(
+        F.sum("times").alias("n_links"),
+        F.sum(F.when(usual, F.col("times")).otherwise(0)).alias("n_best"),
+        F.sum(F.col("times") * F.col("documents")).alias("count_sum"),
     )
-    return summed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    sums = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_links", "n_best", "count_sum"))
+    return aligned.join(summed, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")

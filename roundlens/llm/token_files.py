@@ -53,6 +53,13 @@ _MARKS = frozenset(".,;:!?|#$%&*")
 _WIDE_SPACE = re.compile(r" (?<=\s )\s")
 
 
+def byte_alphabet() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    printable = [b for b in range(256) if 0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or b >= 0xAE]
+    hidden = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 0x100 + i for i, b in enumerate(hidden)}
+
+
 class WordIds(dict):
     """The ids of single words after a space, as bytes, each encoded once by the tokenizer.
 
@@ -64,10 +71,7 @@ class WordIds(dict):
     def __init__(self, tokenizer: Tokenizer, kind: type):
         self.tokenizer, self.model, self.kind = tokenizer, tokenizer.model, kind
         self.marks = {mark: self.whole(mark) for mark in _MARKS}
-        printable = [b for b in range(256) if 0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or b >= 0xAE]
-        hidden = [b for b in range(256) if b not in printable]
-        # the byte-level alphabet: printable bytes stand for themselves, others for U+0100 and on
-        self.alphabet = {b: 0x100 + i for i, b in enumerate(hidden)}
+        self.alphabet = byte_alphabet()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -86,24 +90,30 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts to id bytes, exactly as the tokenizer does, strings of special tokens as text."""
+    """Encodes whole texts to id bytes, exactly as the tokenizer does.
 
-    def __init__(self, path: str):
+    Strings of special tokens in a text become these tokens, or are plain text if ``special_as_text`` is set.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         byte_level = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
-        self.words = WordIds(self.tokenizer, self.kind) if byte_level else None
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        inside_words = all(not (token.lstrip or token.rstrip or " " in token.content) for token in added)
+        self.words = WordIds(self.tokenizer, self.kind) if byte_level and inside_words else None
         self.end = np.array([END_ID], self.kind).tobytes()
 
     def __call__(self, text: str) -> bytes:
+        return self.ids(text) + self.end
+
+    def ids(self, text: str) -> bytes:
         first, *others = text.split(" ") if self.words is not None else (text,)
-        if not others:
-            return (self.tokenizer_ids(text) if text else b"") + self.end
         # only the tokenizer itself splits white space rightly that reaches over both sides of a space
-        if not first or "" in others or _WIDE_SPACE.search(text):
-            return self.tokenizer_ids(text) + self.end
-        return b"".join([self.tokenizer_ids(first), *map(self.words.__getitem__, others), self.end])
+        if not others or "" in others or _WIDE_SPACE.search(text):
+            return self.tokenizer_ids(text) if text else b""
+        return b"".join([self.tokenizer_ids(first) if first else b"", *map(self.words.__getitem__, others)])
 
     def tokenizer_ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from roundlens.llm import (
     chat,
@@ -244,7 +245,7 @@ def test_repeated_and_missing_ids_stand_for_one_row_each(spark):
 def test_token_files_round_trip(spark, documents, nothing, texts, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(documents, path, str(tmp_path))
-    tokenizer = token_files.TextEncoder(path).tokenizer
+    tokenizer = Tokenizer.from_file(path)
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
     start = 0
     for row in token_files.read_token_files(files).orderBy("start").collect():
@@ -256,6 +257,17 @@ def test_token_files_round_trip(spark, documents, nothing, texts, tmp_path):
     assert token_files.read_token_files(token_files.write_token_files(nothing, path, str(tmp_path))).count() == 0
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_encoder_equals_the_tokenizer(special_as_text):
+    """Words are encoded once each; the ids must be those of the whole text, special tokens and white space included."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer, rng = token_files.TextEncoder(path, special_as_text), Tokenizer.from_file(path), random.Random(8)
+    tokenizer.encode_special_tokens = special_as_text
+    parts = ["a", "Bee,", "<|endoftext|>", "x<|endoftext|>y", "\n", " ", "\t", "été", "don't", "12", "...", "\u3000", "🙂"]
+    for text in ("".join(rng.choice(parts) + " " * (rng.random() < 0.6) for _ in range(12)) for _ in range(2000)):
+        assert np.frombuffer(encoder.ids(text), encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_elias_fano_reads_back_every_number():
     rng = np.random.default_rng(2)
     for n, top in ((0, 1), (1, 9), (700, 3), (3000, 10**10)):
