@@ -151,19 +151,17 @@ def signed_documents(documents: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` of document ids whose bags overlap enough, counted in full."""
 
-    def bags(column: pa.Array) -> list[dict[int, int]]:
-        words = split_words(column)
-        rows, hashes, times = shingles(words)
-        cuts = np.searchsorted(rows, np.arange(len(column) + 1))
-        return [dict(zip(hashes[i:j].tolist(), times[i:j].tolist(), strict=True)) for i, j in zip(cuts, cuts[1:], strict=False)]
+    def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows, hashes, times = shingles(split_words(column))
+        return rows, hashes ^ mix(rows.astype(np.uint64) + _U(1)), times
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches, "text_a"):
-            alike = []
-            for x, y in zip(bags(part.column("text_a")), bags(part.column("text_b")), strict=True):
-                shared = sum(min(n, y[s]) for s, n in x.items() if s in y)
-                alike.append(shared >= similarity * (sum(x.values()) + sum(y.values()) - shared))
-            yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        for part in sliced(batches, "text_a", "text_b"):
+            (rows, x, times), (others, y, other_times) = bags(part.column("text_a")), bags(part.column("text_b"))
+            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+            shared = np.bincount(rows[i], np.minimum(times[i], other_times[j]), part.num_rows)
+            together = np.bincount(rows, times, part.num_rows) + np.bincount(others, other_times, part.num_rows)
+            yield part.select(["a", "b"]).filter(pa.array(shared >= similarity * (together - shared)))
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     texts = only_members(documents, "doc_id", named)

@@ -6,7 +6,7 @@ buffer, so each step is a few passes of numpy over all its documents at once and
 object is made per word. Hashes depend on the words alone, never on the batch, the task or the
 machine, so they can be compared across the whole table.
 
-Batches are cut to a few megabytes of text before any array is made. One document is never cut,
+Batches are cut to a quarter of a megabyte of text before any array is made. One document is never cut,
 so a very long text costs memory in proportion to its own length only.
 """
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
 
 #: Word bytes when words are runs of anything but ASCII white space.
 NOT_SPACE = np.ones(256, bool)
@@ -137,12 +137,12 @@ def split_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(data, offsets, start, np.flatnonzero(stops) + 1, np.searchsorted(start, offsets))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part holds at most ``size`` bytes of text, or one row."""
+def sliced(batches: Iterable[pa.RecordBatch], *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each part holds at most ``size`` bytes in its text ``columns``, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = text_buffer(batch.column(column))
+        offsets = sum(text_buffer(batch.column(column))[1] for column in columns or ("text",))
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
