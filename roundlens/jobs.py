@@ -17,7 +17,10 @@ from roundlens.operators import metrics as M
 from roundlens.operators import model as MD
 from roundlens.operators import timeline as T
 from roundlens.plans import analytics as A
+from roundlens.plans import careers as C
 from roundlens.plans import incremental as INC
+from roundlens.plans import match_results as R
+from roundlens.plans import round_states as RS
 from roundlens.plans import snapshots as S
 from roundlens.plans import training as TR
 from roundlens.sources import csv_io, scans
@@ -184,6 +187,11 @@ def kill_snapshots_masked_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.kill_snapshots(Telemetry(spark, data_dir), mask_future_site=True)
 
 
+def match_snapshots(spark: SparkSession, data_dir: str, demo_file: str | None = None) -> DataFrame:
+    """Kill snapshots of one match, by default the one recorded last, whatever its path ends in."""
+    return S.kill_snapshots(scans.one_match(spark, data_dir, demo_file))
+
+
 def match_dataset_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21-column snapshot table, lazily, without writing it."""
     return S.match_dataset(Telemetry(spark, data_dir))
@@ -286,6 +294,50 @@ def weapon_engagement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.weapon_engagement_stats(S.live_kills(tel, tl), tel.kept_matches())
 
 
+def _intervals(tel: Telemetry) -> DataFrame:
+    return T.round_intervals(tel.round_ends(), tel.round_starts())
+
+
+def round_state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled game state at every sampled moment of every round."""
+    tel = Telemetry(spark, data_dir)
+    return RS.round_state_timeline(tel.player_ticks(), tel.bomb_plants(), _intervals(tel))
+
+
+def _team_rounds(tel: Telemetry) -> DataFrame:
+    return R.team_rounds(tel.players(), tel.player_ticks(), tel.round_ends())
+
+
+def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final score of both teams in every match, through their side switches."""
+    tel = Telemetry(spark, data_dir)
+    return R.match_results(_team_rounds(tel), tel.players(), tel.headers())
+
+
+def match_win_rate_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a team goes on to win the match from each score."""
+    return R.match_win_rate_by_score(_team_rounds(Telemetry(spark, data_dir)))
+
+
+def economy_round_outcomes(spark: SparkSession, data_dir: str, band: int = R.EQUIPMENT_BAND) -> DataFrame:
+    """T round-win rate by both sides' equipment value at round start."""
+    tel = Telemetry(spark, data_dir)
+    return R.economy_round_outcomes(_intervals(tel), tel.table("player_economy"), band)
+
+
+def player_career_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's record over all matches."""
+    tel = Telemetry(spark, data_dir)
+    intervals = _intervals(tel)
+    return C.player_career_report(tel.players(), C.round_deaths(tel.deaths(), intervals, tel.table("assists")), intervals)
+
+
+def player_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's record as it stood when a match began."""
+    tel, results = Telemetry(spark, data_dir), match_results(spark, data_dir)
+    return C.player_history_features(tel.players(), tel.headers(), player_match_stats(spark, data_dir), results)
+
+
 # --- metrics on fixed scores -----------------------------------------------
 
 

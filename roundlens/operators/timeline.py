@@ -98,6 +98,17 @@ def round_intervals(round_ends: DataFrame, round_starts: DataFrame) -> DataFrame
     ).select("demo_file", "event_seq", "round", "start_tick", "end_tick", "winner", "reason")
 
 
+def decided_rounds(ends: DataFrame) -> DataFrame:
+    """One end event per won round: the lowest event_seq whose winner is T or CT.
+
+    ``ends`` are renumbered round ends or round intervals; all their columns are kept.
+    """
+    others = [c for c in ends.columns if c not in ("demo_file", "round")]
+    first = F.min_by(F.struct(*others), "event_seq").alias("_end")
+    won = ends.where(F.col("winner").isin("T", "CT")).groupBy("demo_file", "round").agg(first)
+    return won.select("demo_file", "round", "_end.*")
+
+
 def match_bounds(kept_keys: DataFrame, round_starts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Live-play window of each kept match: last start of round 1, last round end."""
     first = (
@@ -114,7 +125,8 @@ def match_bounds(kept_keys: DataFrame, round_starts: DataFrame, intervals: DataF
     )
 
 
-def _bucket(tick, width: int):
+def tick_bucket(tick, width: int = ROUND_BUCKET_TICKS):
+    """The tick bucket that the interval join matches on."""
     return F.floor(tick / F.lit(width)).cast("long")
 
 
@@ -131,14 +143,14 @@ def interval_buckets(intervals: DataFrame, width: int = ROUND_BUCKET_TICKS) -> D
         "round",
         "start_tick",
         "end_tick",
-        F.explode(F.sequence(_bucket(start + F.lit(1), width), _bucket(end, width))).alias("bucket"),
+        F.explode(F.sequence(tick_bucket(start + F.lit(1), width), tick_bucket(end, width))).alias("bucket"),
     )
 
 
 def tick_rounds(ticks: DataFrame, intervals: DataFrame, width: int = ROUND_BUCKET_TICKS) -> DataFrame:
     """Round of each distinct (demo_file, tick): the containing interval with the
     lowest event_seq. Ticks in no round are absent."""
-    keys = ticks.select("demo_file", "tick").distinct().withColumn("bucket", _bucket(F.col("tick"), width))
+    keys = ticks.select("demo_file", "tick").distinct().withColumn("bucket", tick_bucket(F.col("tick"), width))
     candidates = keys.join(interval_buckets(intervals, width), ["demo_file", "bucket"]).where(
         (F.col("start_tick") < F.col("tick")) & (F.col("tick") <= F.col("end_tick"))
     )

@@ -83,8 +83,12 @@ MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
 KEY_ROW_OVERHEAD_BYTES = 32
 
 
+class UnknownMatchError(LookupError):
+    """Raised when a match that was asked for by name has no header row."""
+
+
 class Telemetry:
-    """Lazy access to the seven telemetry tables of one folder, kept matches only.
+    """Lazy access to the telemetry tables of one folder, kept matches only.
 
     ``table(name)`` returns the declared-schema scan of a table restricted to
     the matches kept by the folder scan; nothing is read until an action runs.
@@ -95,6 +99,10 @@ class Telemetry:
     every scan, ``player_ticks`` included, is filtered map-side before any
     shuffle. A larger list falls back to the planner's shuffle join, where
     adaptive execution splits skewed matches.
+
+    With ``demo_file`` the tables hold this one match, whatever its path ends
+    in. Its key is a plain filter on every table, so it reaches each scan and
+    skips the files and row groups of other matches.
     """
 
     def __init__(
@@ -104,26 +112,29 @@ class Telemetry:
         suffix: str = REPLAY_SUFFIX,
         matches: DataFrame | None = None,
         broadcast_key_bytes: int = MAX_BROADCAST_KEY_BYTES,
+        demo_file: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.suffix = suffix
         self.matches = matches
         self.broadcast_key_bytes = broadcast_key_bytes
+        self.demo_file = demo_file
         self._cache: dict[str, DataFrame] = {}
         self._keys_fit: bool | None = None
 
     def raw(self, name: str) -> DataFrame:
-        """The whole stored table with its declared schema, all matches."""
+        """The whole stored table with its declared schema, all matches (or the one named)."""
         if name not in self._cache:
-            self._cache[name] = read_declared(
-                self.spark, table_path(self.data_dir, name), schemas.TABLES[name]
-            )
+            rows = read_declared(self.spark, table_path(self.data_dir, name), schemas.TABLES[name])
+            if self.demo_file is not None:
+                rows = rows.where(F.col("demo_file") == F.lit(self.demo_file))
+            self._cache[name] = rows
         return self._cache[name]
 
     def kept_matches(self) -> DataFrame:
         """match_folder_scan over the stored headers (only ``matches`` when given)."""
-        kept = match_folder_scan(self.raw("headers"), self.suffix)
+        kept = match_folder_scan(self.raw("headers"), self.suffix if self.demo_file is None else "")
         if self.matches is not None:
             kept = kept.join(self.matches.select("demo_file").distinct(), "demo_file", "left_semi")
         return kept
@@ -143,6 +154,8 @@ class Telemetry:
         return self._keys_fit
 
     def _restricted(self, df: DataFrame) -> DataFrame:
+        if self.demo_file is not None:
+            return df
         keys = self.kept_keys()
         if self.keys_fit_broadcast():
             keys = F.broadcast(keys)
@@ -176,6 +189,23 @@ class Telemetry:
         return self.table("deaths")
 
 
+def latest_match(headers: DataFrame) -> str | None:
+    """The match recorded last, the lowest key among equal times; None without headers."""
+    row = headers.orderBy(F.desc("recorded_at"), "demo_file").select("demo_file").first()
+    return None if row is None else row["demo_file"]
+
+
+def one_match(spark: SparkSession, data_dir: str, demo_file: str | None = None) -> Telemetry:
+    """The tables of one match, by default the one recorded last; an unknown name is an error."""
+    if demo_file is None:
+        # without any header no match has this key, and all tables are empty
+        return Telemetry(spark, data_dir, demo_file=latest_match(Telemetry(spark, data_dir).raw("headers")) or "")
+    tel = Telemetry(spark, data_dir, demo_file=demo_file)
+    if tel.raw("headers").isEmpty():
+        raise UnknownMatchError(f"no match named {demo_file!r} in {data_dir}")
+    return tel
+
+
 def tick_scan(tel: Telemetry) -> DataFrame:
     """Per-player tick state of the kept matches, NaN doubles as null."""
     return tel.player_ticks()

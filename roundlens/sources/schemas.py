@@ -100,6 +100,24 @@ DEATHS = _schema(
     ("attacker_pending_team_num", IntegerType()),
 )
 
+PLAYER_ECONOMY = _schema(
+    ("demo_file", StringType()),
+    ("tick", LongType()),
+    ("steamid", LongType()),
+    ("team_num", IntegerType()),
+    ("balance", IntegerType()),
+    ("current_equip_value", IntegerType()),
+    ("round_start_equip_value", IntegerType()),
+)
+
+ASSISTS = _schema(
+    ("demo_file", StringType()),
+    ("tick", LongType()),
+    ("user_steamid", LongType()),
+    ("assister_name", StringType()),
+    ("assister_steamid", LongType()),
+)
+
 TABLES: dict[str, StructType] = {
     "headers": HEADERS,
     "players": PLAYERS,
@@ -108,6 +126,8 @@ TABLES: dict[str, StructType] = {
     "round_ends": ROUND_ENDS,
     "bomb_plants": BOMB_PLANTS,
     "deaths": DEATHS,
+    "player_economy": PLAYER_ECONOMY,
+    "assists": ASSISTS,
 }
 
 # Event kinds of the decoder and the table holding each.

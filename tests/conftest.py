@@ -10,7 +10,7 @@ import pytest
 
 from roundlens.session import build_session
 
-TABLES = ("headers", "players", "player_ticks", "round_starts", "round_ends", "bomb_plants", "deaths")
+TABLES = ("headers", "players", "player_ticks", "round_starts", "round_ends", "bomb_plants", "deaths", "player_economy", "assists")
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ import pytest
 from conftest import duck_views, scale_dir
 from roundlens import jobs
 from roundlens.operators import features_sql, kills_sql, metrics_sql, timeline_sql
-from roundlens.plans import analytics_sql, snapshots_sql
+from roundlens.plans import analytics_sql, match_reports_sql, snapshots_sql
 from support import assert_same_rows, spark_rows, sql_rows
 
 CHECKS = {
@@ -53,6 +53,13 @@ CHECKS = {
     "trade_kill_rate": (jobs.trade_kill_rate, analytics_sql.TRADE_KILL_RATE_SQL),
     "clutch_outcomes": (jobs.clutch_outcomes, analytics_sql.CLUTCH_OUTCOMES_SQL),
     "weapon_engagement_stats": (jobs.weapon_engagement_stats, analytics_sql.WEAPON_ENGAGEMENT_STATS_SQL),
+    "match_snapshots": (jobs.match_snapshots, match_reports_sql.MATCH_SNAPSHOTS_SQL),
+    "round_state_timeline": (jobs.round_state_timeline, match_reports_sql.ROUND_STATE_TIMELINE_SQL),
+    "match_results": (jobs.match_results, match_reports_sql.MATCH_RESULTS_SQL),
+    "match_win_rate_by_score": (jobs.match_win_rate_by_score, match_reports_sql.MATCH_WIN_RATE_BY_SCORE_SQL),
+    "economy_round_outcomes": (jobs.economy_round_outcomes, match_reports_sql.ECONOMY_ROUND_OUTCOMES_SQL),
+    "player_career_report": (jobs.player_career_report, match_reports_sql.PLAYER_CAREER_REPORT_SQL),
+    "player_history_features": (jobs.player_history_features, match_reports_sql.PLAYER_HISTORY_FEATURES_SQL),
     "roc_auc": (jobs.roc_auc, metrics_sql.ROC_AUC_SQL),
     "f1_score": (jobs.f1_score, metrics_sql.F1_SCORE_SQL),
     "selection_metrics": (jobs.selection_metrics, metrics_sql.SELECTION_METRICS_SQL),
