@@ -213,8 +213,12 @@ def match_dataset(spark: SparkSession, data_dir: str, output_path: str | None =
 
     The plan runs once: its result is stored as Parquet in the run folder
     (which keeps empty strings, unlike CSV), the CSV is written from that
-    copy, and the returned DataFrame reads the stored copy.
+    copy, and the returned DataFrame reads the stored copy. The schemas of all
+    input tables are checked first, so a broken delivery stops before any work.
     """
+    tel = Telemetry(spark, data_dir)
+    for name in TR.INPUTS:
+        tel.raw(name)
     run = run_folder(spark, "match_dataset")
     stored = f"{run}/snapshots_parquet"
     match_dataset_frame(spark, data_dir).write.mode("overwrite").parquet(stored)
@@ -391,8 +395,12 @@ def best_trial(spark: SparkSession, data_dir: str, metric: str = "balanced_accur
 # --- features --------------------------------------------------------------
 
 
-def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.label_encode(match_dataset_frame(spark, data_dir))
+def label_encode(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit the category codes and save them where a model's codes lie, so that later jobs can load them."""
+    _, codes = TR.stored_dataset_and_codes(spark, data_dir)
+    path = (model_path or run_folder(spark, "label_encode")) + "/codes"
+    codes.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +491,7 @@ def cross_val_score(spark: SparkSession, data_dir: str, params: dict | None = No
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trials table of the training job (10 trials, 5 folds, balanced accuracy)."""
-    return TR.WinModelStore(spark, data_dir).ensure().trials()
+    return TR.WinModelStore(spark, data_dir).trials()
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,16 +501,28 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, tune, refit, evaluate and save; returns the stored metrics tables."""
     store = TR.WinModelStore(spark, data_dir).ensure()
-    out = f"{store.root}/metrics"
-    TR.win_model_metrics(store).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(store.notes.folder("metrics", lambda new: TR.win_model_metrics(store).write.parquet(new)))
+
+
+def custom_win_model_training(spark: SparkSession, data_dir: str, n_trials: int = 10, metric: str = "log_loss",
+                              space: dict | None = None, model_path: str | None = None) -> DataFrame:
+    """Train with own search settings, save the model at ``model_path`` and evaluate the one saved there."""
+    path = model_path or run_folder(spark, "custom_model")
+    space = MD.CUSTOM_SPACE | (space or {})
+    return TR.custom_training(TR.WinModelStore(spark, data_dir, n_trials, metric=metric, space=space, model_path=path))
+
+
+def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, train on all earlier matches and score that month's matches."""
+    tel = Telemetry(spark, data_dir)
+    return TR.monthly_backtest(match_dataset_frame(spark, data_dir), tel.headers())
 
 
 def win_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every snapshot of the kept matches with the saved tuned model; stored and returned."""
-    store = TR.WinModelStore(spark, data_dir).ensure()
+    """Score every current snapshot of the kept matches with the saved tuned model; stored and returned."""
+    store = TR.WinModelStore(spark, data_dir)
     out = run_folder(spark, "win_model_scoring") + "/scored"
-    TR.score_snapshots(spark, store, store.data().dataset).write.mode("overwrite").parquet(out)
+    TR.score_snapshots(spark, store, match_dataset_frame(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -512,8 +532,8 @@ def round_win_probability_timeline(spark: SparkSession, data_dir: str) -> DataFr
 
 def win_probability_swing_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose kills moved their side's modelled round win chance most, per match."""
-    store = TR.WinModelStore(spark, data_dir).ensure()
-    return TR.win_probability_swing_leaders(TR.scored_with_sides(spark, store, store.data().dataset))
+    store = TR.WinModelStore(spark, data_dir)
+    return TR.win_probability_swing_leaders(TR.scored_with_sides(spark, store, match_dataset_frame(spark, data_dir)))
 
 
 # --- incremental and streaming ---------------------------------------------

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from roundlens.operators.features import FEATURE_COLUMNS, LABEL
 from roundlens.operators.metrics import HIGHER_IS_BETTER, roc_auc, selection_metrics
+from roundlens.sources.notes import Notes
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,8 @@ NOTEBOOK_SPACE = {
     "bagging_fraction": ("float", 0.2, 0.9, 0.1),
     "feature_fraction": ("float", 0.2, 0.9, 0.1),
 }
+# Search space of a custom training run: the learning rate is fixed.
+CUSTOM_SPACE = NOTEBOOK_SPACE | {"learning_rate": 0.1}
 PARAM_NAMES = list(NOTEBOOK_SPACE)
 INT_PARAMS = {"n_estimators", "num_leaves", "max_depth", "min_data_in_leaf", "max_bin"}
 UNSUPPORTED = {"lambda_l1", "lambda_l2"}
@@ -204,6 +208,10 @@ def auc_of(scored: DataFrame) -> DataFrame:
 ROWS_PER_FIT_PARTITION = 200_000
 
 
+def fit_partitions(rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
 def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
     """Fewer partitions for small training sets: one per ``rows_per_partition`` rows.
 
@@ -211,7 +219,7 @@ def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_FIT
     their time is task scheduling, so a handful of rows should not be spread
     over many tasks. Large tables keep (at least) their partitioning.
     """
-    wanted = max(1, math.ceil(rows / rows_per_partition))
+    wanted = fit_partitions(rows, rows_per_partition)
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
@@ -240,16 +248,29 @@ def cross_val_score(
     )
 
 
-def _run_fold_fits(folds, trials, k_values, sizes, total, metric, parallelism) -> dict:
-    """Score every (trial, fold) pair; fits run concurrently as separate Spark jobs."""
+def _run_fold_fits(folds, trials, k_values, sizes, total, metric, parallelism, notes=None) -> dict:
+    """Score every (trial, fold) pair; fits run concurrently as separate Spark jobs.
+
+    With ``notes``, each score is noted when its fit ends, and noted ones aren't fitted again. Every session
+    takes the fits in an order of its own, so that sessions that search at once share the work.
+    """
 
     def one(trial_id, params, fold):
+        name = f"score-{trial_id}-{fold}"
+        known = notes.get(name) if notes else None
+        if known is None:
+            known = fitted(params, fold)
+            known = notes.put(name, repr(known)) if notes else known
+        return (trial_id, fold), float(known)
+
+    def fitted(params, fold):
         train = folds.where(F.col("fold") != F.lit(fold))
         held = folds.where(F.col("fold") == F.lit(fold))
         model = fit_win_model(train, params, total - sizes[fold])
-        return (trial_id, fold), metric_value(score(model, held), metric)
+        return metric_value(score(model, held), metric)
 
     jobs = [(t, p, f) for t, p in trials for f in k_values]
+    random.shuffle(jobs)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(lambda a: one(*a), jobs))
 
@@ -259,11 +280,13 @@ def hyperparameter_search(
     candidates: DataFrame,
     metric: str = "balanced_accuracy",
     parallelism: int = 4,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Cross-validate every candidate and mark the best one (is_best = 1).
 
     Higher is better for balanced accuracy, lower for log loss; ties go to
-    the lowest trial.
+    the lowest trial. ``notes`` keep the score of every finished fit, so a
+    stopped search goes on where it was.
     """
     if metric not in HIGHER_IS_BETTER:
         raise ValueError(f"unknown metric {metric!r}")
@@ -274,7 +297,7 @@ def hyperparameter_search(
     total = sum(sizes.values())
     folds = right_sized(folds, total).persist()
     trials = [(r["trial"], {n: r[n] for n in r.asDict() if n != "trial"}) for r in cand_rows]
-    results = _run_fold_fits(folds, trials, k_values, sizes, total, metric, parallelism)
+    results = _run_fold_fits(folds, trials, k_values, sizes, total, metric, parallelism, notes)
     folds.unpersist()
     cv = [(t, sum(results[(t, f)] for f in k_values) / len(k_values)) for t, _ in trials]
     cv_df = spark.createDataFrame(cv, "trial INT, cv_score DOUBLE")

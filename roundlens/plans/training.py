@@ -5,18 +5,19 @@ the split feature table once per run (Parquet under the run folder), so the
 many fits of a search read a short, written lineage instead of recomputing
 the snapshot plan.
 
-``WinModelStore`` is the saved result of the training job for one input
-folder and library version: the trials table, the tuned pipeline with its codes, and the metrics
-tables. It is written under the session's checkpoint folder and completed
-by a marker file written last, so a stopped run is simply redone and a
-finished one is loaded by later jobs (scoring, comparisons) instead of
-being retrained.
+``WinModelStore`` is the saved result of the training job: the trials table,
+the tuned pipeline with its codes, and predictions. It lies under the session's
+checkpoint folder and belongs to one state of the input files, one library
+version and one set of search settings. Every part is written to a new folder
+and noted when it is finished, and so is the score of every single fit. A
+stopped job goes on where it was, sessions that train at once share the work,
+and later jobs (scoring, comparisons) load the finished parts.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,10 +29,13 @@ from roundlens.operators import features as FT
 from roundlens.operators import metrics as M
 from roundlens.operators import model as MD
 from roundlens.plans import snapshots as S
-from roundlens.sources.scans import Telemetry
+from roundlens.sources.notes import Notes, folder_state
+from roundlens.sources.scans import Telemetry, table_path
 from roundlens.sources.workdir import checkpoint_root, run_folder
 
 IDS = ["demo_file", "tick", "user_name", "attacker_name"]
+# The tables that snapshots, and so the model, are made from.
+INPUTS = ("headers", "players", "player_ticks", "round_starts", "round_ends", "bomb_plants", "deaths")
 
 
 def stored_dataset_and_codes(spark: SparkSession, data_dir: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -101,72 +105,118 @@ def metrics_of(pred: DataFrame) -> DataFrame:
 
 
 class WinModelStore:
-    """Saved outputs of the training job for one input folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, n_trials: int = 10, k: int = 5,
-                 metric: str = "balanced_accuracy", seed: int = MD.SEED):
-        key = hashlib.sha1(
-            f"{__version__}|{os.path.abspath(data_dir)}|{n_trials}|{k}|{metric}|{seed}".encode()
-        ).hexdigest()[:16]
-        self.spark = spark
-        self.data_dir = data_dir
-        self.n_trials, self.k, self.metric, self.seed = n_trials, k, metric, seed
-        self.root = f"{checkpoint_root(spark)}/roundlens/win_model/{key}"
-
-    @property
-    def model_path(self) -> str:
-        return f"{self.root}/tuned_model"
-
-    def _done(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_DONE")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
-    def _mark_done(self) -> None:
-        self.spark.createDataFrame([("done",)], "state STRING").coalesce(1).write.mode("overwrite").json(f"{self.root}/_DONE")
-
-    def ensure(self, parallelism: int = 8) -> "WinModelStore":
-        """Run the training job unless a finished run is stored."""
-        if not self._done():
-            self._train(parallelism)
-            self._mark_done()
-        return self
+    """Saved outputs of the training job for one state of an input folder.
+
+    ``space`` gives each parameter a range or a fixed value. The tuned model is also saved at ``model_path``
+    if that is given.
+    """
 
-    def _train(self, parallelism: int) -> None:
-        spark = self.spark
-        data = TrainingData.prepare(spark, self.data_dir, self.seed, folder=f"{self.root}/data")
-        train = data.train()
-        folds = FT.stratified_folds(train, self.k, self.seed)
-        folds.write.mode("overwrite").parquet(f"{self.root}/folds")
-        folds = spark.read.parquet(f"{self.root}/folds")
-        candidates = MD.param_candidates(spark, self.n_trials, self.seed)
-        trials = MD.hyperparameter_search(folds, candidates, self.metric, parallelism)
-        trials.write.mode("overwrite").parquet(f"{self.root}/trials")
-        trials = spark.read.parquet(f"{self.root}/trials")
-        n_train = train.count()
-        train = MD.right_sized(train, n_train).persist()
-        tuned = MD.fit_win_model(train, MD.best_params(trials), n_train)
-        baseline = MD.fit_win_model(train, None, n_train)
-        train.unpersist()
-        MD.save_model(tuned, data.codes, self.model_path)
-        validation = data.validation()
-        for name, model in (("tuned", tuned), ("baseline", baseline)):
-            predictions(model, validation).write.mode("overwrite").parquet(f"{self.root}/predictions/{name}")
+    def __init__(self, spark: SparkSession, data_dir: str, n_trials: int = 10, k: int = 5, metric: str = "balanced_accuracy",
+                 seed: int = MD.SEED, space: dict | None = None, model_path: str | None = None):
+        state = [(name, folder_state(spark, table_path(data_dir, name))) for name in INPUTS]
+        settings = [__version__, state, n_trials, k, metric, seed, sorted((space or MD.NOTEBOOK_SPACE).items())]
+        self.spark, self.data_dir, self.space = spark, data_dir, space
+        self.n_trials, self.k, self.metric, self.seed = n_trials, k, metric, seed
+        self.root = f"{checkpoint_root(spark)}/roundlens/win_model/{hashlib.sha256(repr(settings).encode()).hexdigest()[:24]}"
+        self.notes = Notes(spark, self.root)
+        self.chosen_path = model_path
 
     def data(self) -> TrainingData:
-        spark = self.spark
-        return TrainingData(
-            spark.read.parquet(f"{self.root}/data/dataset"),
-            spark.read.parquet(f"{self.root}/data/codes"),
-            spark.read.parquet(f"{self.root}/data/features"),
-        )
+        """Snapshots, category codes and split features, written once."""
+        path = self.notes.folder("data", lambda new: TrainingData.prepare(self.spark, self.data_dir, self.seed, folder=new))
+        return TrainingData(*(self.spark.read.parquet(f"{path}/{name}") for name in ("dataset", "codes", "features")))
 
     def trials(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/trials")
+        """Every trial's parameters and cross-validated score, the best one marked."""
+
+        def search(new: str) -> None:
+            folds = self.notes.folder("folds", lambda path: FT.stratified_folds(self.data().train(), self.k, self.seed).write.parquet(path))
+            candidates = MD.param_candidates(self.spark, self.n_trials, self.seed, self.space)
+            MD.hyperparameter_search(self.spark.read.parquet(folds), candidates, self.metric, 8, self.notes).write.parquet(new)
+
+        return self.spark.read.parquet(self.notes.folder("trials", search))
+
+    def model_path(self, name: str = "tuned") -> str:
+        """The ``tuned`` model, refitted with the best trial's parameters on all train rows, or the untuned ``baseline``."""
+
+        def fit(new: str) -> None:
+            params, data = MD.best_params(self.trials()) if name == "tuned" else None, self.data()
+            rows = data.train().count()
+            train = MD.right_sized(data.train(), rows).persist()
+            MD.save_model(MD.fit_win_model(train, params, rows), data.codes, new)
+            train.unpersist()
+
+        return self.notes.folder(f"{name}-model", fit)
+
+    def ensure(self) -> "WinModelStore":
+        """Finish the training job: both models and their predictions, and the copy at the chosen path."""
+        for name in ("tuned", "baseline"):
+            self.predictions(name)
+        if self.chosen_path:
+            model, codes = MD.load_model(self.spark, self.model_path())
+            MD.save_model(model, codes, self.chosen_path)
+        return self
+
+    def predictions(self, name: str) -> DataFrame:
+        """Validation rows scored with one of the models."""
+        score = lambda new: predictions(MD.load_model(self.spark, self.model_path(name))[0], self.data().validation()).write.parquet(new)
+        return self.spark.read.parquet(self.notes.folder(f"{name}-predictions", score))
+
+
+def custom_training(store: WinModelStore) -> DataFrame:
+    """One row on a search with the user's own settings, its model read back from the place it was saved at."""
+    spark, trials = store.spark, store.trials()
+    model, codes = MD.load_model(spark, store.ensure().chosen_path or store.model_path())
+    rows = store.data().dataset
+    features, _ = FT.training_feature_table(rows, codes)
+    validation = FT.train_val_split(features, store.seed).where(F.col("split") == F.lit("validation"))
+    scored = MD.score(model, validation).select(F.col(FT.LABEL).cast("int").alias("label"), "prediction", F.col("probability").alias("score"))
+    best = trials.where("is_best = 1").select(F.col("trial").alias("best_trial"), "learning_rate", "cv_score")
+    quality = M.roc_auc(scored).crossJoin(M.selection_metrics(scored))
+    # every part is a single row
+    return trials.agg(F.count("*").cast("int").alias("trials")).crossJoin(best).crossJoin(quality).select(
+        F.lit(store.metric).alias("metric"), "trials", "best_trial", "learning_rate", "cv_score", "auc", "log_loss", "balanced_accuracy",
+        (F.col("positives") + F.col("negatives")).alias("support"),
+    )
 
-    def predictions(self, model: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/predictions/{model}")
+
+def monthly_backtest(dataset: DataFrame, headers: DataFrame, params: dict | None = None, parallelism: int = 8) -> DataFrame:
+    """For each month: train a model, by default the untuned one, on all earlier months and score the month's own rows.
+
+    Category codes are fitted on the earlier months only. There is one fit per month, some at a time, so their
+    number grows with the calendar and not with the matches.
+    """
+    spark = dataset.sparkSession
+    month = F.trunc(F.col("recorded_at").cast("date"), "month").alias("month")
+    dated = stored_rows(dataset.join(headers.select("demo_file", month), "demo_file"), "monthly_rows", "month")
+    months = sorted(row.month for row in dated.select("month").distinct().collect())
+
+    def backtest(month) -> tuple:
+        earlier, own = dated.where(F.col("month") < F.lit(month)), dated.where(F.col("month") == F.lit(month))
+        codes = stored_rows(FT.label_encode(earlier), "monthly_codes")
+        (train, _), (test, _) = FT.training_feature_table(earlier, codes), FT.training_feature_table(own, codes)
+        n_train, labels = train.agg(F.count("*"), F.countDistinct(FT.LABEL)).first()
+        n_matches, n_test = test.agg(F.countDistinct("demo_file"), F.count("*")).first()
+        auc = loss = None
+        if labels > 1:
+            # in a fixed order and layout, so that the fit doesn't depend on how the rows are stored
+            in_order = train.repartitionByRange(MD.fit_partitions(n_train), *train.columns).sortWithinPartitions(*train.columns)
+            model = MD.fit_win_model(stored_rows(in_order, "monthly_train"), params, n_train)
+            scored = MD.score(model, test).select(F.col(FT.LABEL).cast("int").alias("label"), "prediction", F.col("probability").alias("score"))
+            scored = stored_rows(scored, "monthly_scores")
+            auc, loss = M.roc_auc(scored).first()["auc"], M.selection_metrics(scored).first()["log_loss"]
+        return month, n_train, n_matches, n_test, auc, loss
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = list(pool.map(backtest, months[1:]))
+    return spark.createDataFrame(rows, "month DATE, training_rows BIGINT, test_matches BIGINT, test_rows BIGINT, auc DOUBLE, log_loss DOUBLE")
+
+
+def stored_rows(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write rows to a new shared folder and read them back."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
+    return frame.sparkSession.read.parquet(path)
 
 
 def win_model_metrics(store: WinModelStore) -> DataFrame:
@@ -186,7 +236,7 @@ def baseline_comparison(store: WinModelStore) -> DataFrame:
 
 def score_snapshots(spark: SparkSession, store: WinModelStore, dataset: DataFrame) -> DataFrame:
     """Every snapshot row scored with the saved tuned model and codes."""
-    model, codes = MD.load_model(spark, store.model_path)
+    model, codes = MD.load_model(spark, store.model_path())
     rows = FT.apply_codes(dataset.withColumn("is_pistol_round", pistol_round_flag(F.col("round"))), codes)
     return MD.score(model, rows).select(
         "demo_file", "tick", "round", "user_name", "attacker_name", FT.LABEL, "prediction", "probability"
@@ -210,7 +260,7 @@ def round_win_probability_timeline(scored: DataFrame) -> DataFrame:
 
 def scored_with_sides(spark: SparkSession, store: WinModelStore, dataset: DataFrame) -> DataFrame:
     """Every snapshot row scored with the saved tuned model, keeping the attacker's side name."""
-    model, codes = MD.load_model(spark, store.model_path)
+    model, codes = MD.load_model(spark, store.model_path())
     rows = dataset.withColumn("is_pistol_round", pistol_round_flag(F.col("round"))).withColumn(
         "attacker_side", F.col("attacker_team_name")
     )
