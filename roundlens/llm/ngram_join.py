@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roundlens.llm.components import components
@@ -44,8 +44,8 @@ COUNTED_TOGETHER = 1 << 20
 LONGEST_DEMAND = 24
 #: Work of comparing two whole sets, against one of looking at a common shingle.
 COMPARISON = 50
-#: Looks at common shingles, for each row of a prefix, that are cheaper than another round with centres.
-VISITS = 20
+#: Pairs to look at, for each row of a prefix, that are cheaper than another round with centres.
+VISITS = 3
 #: Stands for a missing id, behind all others.
 NO_ID = 2**63 - 1
 
@@ -164,14 +164,15 @@ def prefixes(documents: DataFrame, filters: list[HashFilter], similarity: int) -
 def postings(nodes: DataFrame) -> DataFrame:
     """Each prefix shingle that several sets hold, with every one of them: ``shingle``, ``place``, ``node`` and so on.
 
-    ``company`` counts, over a set's whole prefix, how many others hold the same shingles.
+    ``before`` counts the set's earlier shingles of this kind, and ``company`` how many others hold any of them.
     """
     shared = nodes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("crowd"))
     shared = stored(shared.where("crowd > 1"), "ngrams-shared")
     rows = nodes.select("node", "size", "demand", F.posexplode("prefix").alias("place", "shingle"))
-    rows = stored(only_members(rows, "shingle", shared).join(shared, "shingle"), "ngrams-postings")
-    company = rows.groupBy("node").agg(F.sum(F.col("crowd") - 1).alias("company"))
-    return stored(rows.drop("crowd").join(company, "node"), "ngrams-members")
+    rows = only_members(rows, "shingle", shared).join(shared, "shingle")
+    prefix = Window.partitionBy("node")
+    before = F.row_number().over(prefix.orderBy("place")) - 1
+    return stored(rows.select("*", before.alias("before"), F.sum(F.col("crowd") - 1).over(prefix).alias("company")).drop("crowd"), "ngrams-members")
 
 
 def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -217,20 +218,26 @@ def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity:
     return both.where(similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b"), similarity)).select("a", "b")
 
 
-def near_in_size(size: Column, other: Column, similarity: int) -> Column:
-    """Whether sets of two sizes can be similar enough at all."""
-    return 100 * F.least(size, other) >= similarity * F.greatest(size, other)
+def promising(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets that meet at a common prefix shingle can be similar enough, by their sizes and its places.
+
+    Common shingles before it are in both prefixes, so each set has at most ``before`` of them. Behind it,
+    there can't be more than the shorter rest.
+    """
+    of = lambda name: (F.col(a + name), F.col(b + name))
+    rests = (size - place for size, place in zip(of("size"), of("place"), strict=True))
+    return similar(F.least(*of("before")) + F.least(*rests), sum(of("size")), similarity)
 
 
 def pairs_with_centres(members: DataFrame, similarity: int) -> DataFrame:
     """One pair for each set that shares a shingle with another component: with the most typical set among them."""
-    centre = F.struct(*(F.col(name).alias(other) for name, other in (("node", "b"), ("class_id", "b_class"), ("company", "b_company"), ("size", "b_size"))))
+    centre = F.struct(*(F.col(name).alias(f"b_{name}") for name in ("node", "class_id", "company", "size", "place", "before")))
     centres = members.groupBy("shingle").agg(
         F.max_by(centre, F.struct("company", "node")).alias("centre"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
     )
     met = members.join(centres.where("low < high").select("shingle", "centre.*"), "shingle")
-    met = met.where((F.col("class_id") != F.col("b_class")) & near_in_size(F.col("size"), F.col("b_size"), similarity))
-    return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("b_company", "b")).alias("b"))
+    met = met.where((F.col("class_id") != F.col("b_class_id")) & promising("", "b_", similarity))
+    return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b_node", F.struct("b_company", "b_node")).alias("b"))
 
 
 def open_shingles(members: DataFrame) -> DataFrame:
@@ -246,7 +253,7 @@ def pairs_between_components(members: DataFrame, shingles: DataFrame, similarity
     rows = members.join(shingles.drop("visits"), "shingle")
     rows = rows.withColumn("in_top", F.col("class_id") == F.col("top")).drop("top", "company")
     a, b = rows.where("not in_top").alias("a"), rows.alias("b")
-    fits = near_in_size(F.col("a.size"), F.col("b.size"), similarity)
+    fits = promising("a.", "b.", similarity)
     once = F.col("b.in_top") | (F.col("a.node") < F.col("b.node"))
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") != F.col("b.class_id")) & once & fits)
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
@@ -275,7 +282,7 @@ def shingle_components(documents: DataFrame, similarity: int = SIMILARITY) -> Da
         shingles = open_shingles(people)
         visits = shingles.agg(F.sum("visits")).first()[0] or 0
         # centres are only worth another round if they link large groups
-        complete = visits <= VISITS * n_members or (found is not None and links.isEmpty())
+        complete = found is not None and (visits <= VISITS * n_members or links.isEmpty())
         pairs = pairs_between_components(people, shingles, similarity) if complete else pairs_with_centres(people, similarity)
         links = stored(linked(stored(pairs, "ngrams-pairs"), nodes, texts, similarity), "ngrams-links")
         classes = components(links if found is None else links.union(found))
