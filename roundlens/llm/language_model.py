@@ -1,11 +1,12 @@
 """Language-model scores from a hashed maximum-entropy model with a class-factored softmax.
 
-The model gives a word the probability of its class in this context, times its share of that class:
-``P(word | context) = P(class | context) * (count + 0.5) / total of the class``. Classes are word endings
-hashed to ``CLASSES`` groups, so every word has one, seen or not. ``P(class | context)`` is a softmax over
-weights of three context features, each hashed to one of ``ROWS`` rows: the previous word (n-gram), the
-word before it (skip) and the classes of both. One class leaves room for one unseen word, so the
-probabilities of all words add up to one.
+A word is found in ``LEVELS`` steps, each a softmax over ``BRANCHES`` branches: first its class, then a group
+inside the class, and so on. Classes are hashed word endings and groups are hashed words, so every word has a
+place, seen or not. In each step a branch has the odds ``its count of tokens * exp(sum of weights)``, with one
+weight for each of three context features: the previous word (n-gram), the word before it (skip) and the
+classes of both. Weights are hashed by feature and step to one of ``ROWS`` rows. In the last group a word gets
+its share of the counts, ``(count + 0.5) / total of the group``. Each group leaves room for one unseen word,
+so the probabilities of all words add up to one. Without context the odds are those of plain word counts.
 
 **Counting.** Each task packs its documents into blocks of about ``BLOCK_TOKENS`` tokens: the distinct
 words once, and each token as a number into them. Counts are summed over all blocks, and every block
@@ -13,10 +14,12 @@ gets back the counts of its own words. So a word costs one row per block, not pe
 ``COMMON_WORDS`` most frequent words, which nearly every block has, are sent to all tasks instead.
 
 **Training.** Every task starts from the current weights and makes gradient steps over its own blocks.
-In each step the expected class is replaced by one drawn from the model, which leaves the gradient right
+In each step the expected branch is replaced by one drawn from the model, which leaves the gradient right
 on average and touches two weights per feature. The changes of all tasks are averaged row by row,
 weighted by how often a task has seen the row. The first round uses an eighth of the blocks, the second
 the others. The weights have a fixed size; everything else grows with the corpus and stays in Spark.
+Blocks are numbered by partition and place, draws are seeded and averages are sums of whole numbers, so two
+runs over the same files give the same scores.
 
 Words are compared by 64-bit hashes whose lowest bits are the class.
 
@@ -27,13 +30,13 @@ columns are ignored.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +47,25 @@ FOLDS = 5
 HELD_OUT_FOLD = 1
 BLOCK_TOKENS = 1 << 19
 COMMON_WORDS = 1 << 16
-CLASSES = 32
-ROWS = 1 << 14
+BRANCH_BITS = 5
+BRANCHES = 1 << BRANCH_BITS
+LEVELS = 3
+GROUPS = BRANCHES**LEVELS
+ROWS = 1 << 16
 STEP_TOKENS = 4096
-RATE = 1.0
+RATE = 0.3
 CALM = 10.0
 FIRST_SHARE = 8
 PLACE_SHIFT = 40
+PARTITION_SHIFT = 32
+FRACTION_BITS = 20
 SEED = 42
 
 _U = np.uint64
-_CLASS_BITS = np.uint64(CLASSES - 1)
+_CLASS_BITS = np.uint64(BRANCHES - 1)
+_SPREAD = _U(0x9E3779B97F4A7C15)
+#: Where the places of each level begin when all inner nodes of the tree are numbered level by level.
+TREE_STARTS = [(BRANCHES**level - 1) // (BRANCHES - 1) for level in range(LEVELS + 1)]
 _FOLDED = np.arange(256)
 _FOLDED[0x41:0x5B] += 0x20
 
@@ -93,17 +104,17 @@ def unpack(data: bytes) -> np.ndarray:
 def token_blocks(documents: DataFrame) -> DataFrame:
     """All documents as blocks. ``documents`` has ``doc_id``, ``text`` and ``trained``."""
 
-    def packed(parts: list[tuple]) -> pa.RecordBatch:
+    def packed(parts: list[tuple], block: int) -> pa.RecordBatch:
         ids, sizes, trained, keys = (np.concatenate(column) for column in zip(*parts, strict=True))
         words, tokens = np.unique(keys, return_inverse=True)
         counts = np.bincount(tokens[np.repeat(trained, sizes)], minlength=len(words))
-        row = [uuid.uuid4().int >> 65, ids.tolist(), sizes.tolist(), trained.tolist(), pack(tokens), words.view(np.int64), counts]
+        row = [block, ids.tolist(), sizes.tolist(), trained.tolist(), pack(tokens), words.view(np.int64), counts]
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         names = ["block", "doc_ids", "sizes", "trained", "tokens", "words", "counts"]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        parts, size, block = [], 0, TaskContext.get().partitionId() << PARTITION_SHIFT
         for part in sliced(batches):
             words = split_words(part.column("text"))
             keys = np.insert(word_keys(words), words.first[1:], END)
@@ -111,23 +122,23 @@ def token_blocks(documents: DataFrame) -> DataFrame:
             parts.append((ids, words.counts + 1, part.column("trained").to_numpy(zero_copy_only=False), keys))
             size += len(keys)
             if size >= BLOCK_TOKENS:
-                yield packed(parts)
-                parts, size = [], 0
+                yield packed(parts, block)
+                parts, size, block = [], 0, block + 1
         if parts:
-            yield packed(parts)
+            yield packed(parts, block)
 
     return documents.mapInArrow(work, BLOCK_SCHEMA)
 
 
 @dataclass
 class Block:
-    """The documents of one block, with the features and class of every token."""
+    """The documents of one block, with the context features and group of every token."""
 
     doc_ids: list
     sizes: np.ndarray
     trained: np.ndarray
     tokens: np.ndarray
-    classes: np.ndarray
+    groups: np.ndarray
     features: list[np.ndarray]
 
     @classmethod
@@ -145,10 +156,19 @@ class Block:
                 moved[(first + step)[sizes > step]] = 0
             return moved
 
-        both = back(classes + 1, 1) * (CLASSES + 1) + back(classes + 1, 2)
-        hashed = [back(keys, 1) + _U(1), back(keys, 2) + _U(2), both.astype(np.uint64) + _U(3)]
-        features = [(mix(h) & _U(ROWS - 1)).astype(np.int32) for h in hashed]
-        return cls(row["doc_ids"], sizes, np.array(row["trained"], bool), tokens, classes, features)
+        both = back(classes + 1, 1) * (BRANCHES + 1) + back(classes + 1, 2)
+        features = [mix(h) for h in (back(keys, 1) + _U(1), back(keys, 2) + _U(2), both.astype(np.uint64) + _U(3))]
+        groups = (keys & _U(GROUPS - 1)).astype(np.int64)
+        return cls(row["doc_ids"], sizes, np.array(row["trained"], bool), tokens, groups, features)
+
+    def steps(self, tokens: np.ndarray | slice) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each level: the weight rows of some tokens, their places in the tree and the branches they take."""
+        groups, features = self.groups[tokens], [f[tokens] for f in self.features]
+        for level in range(LEVELS):
+            place = TREE_STARTS[level] + (groups & (BRANCHES**level - 1))
+            step = mix(place.astype(np.uint64) + _U(1))
+            rows = [((f ^ step) * _SPREAD >> _U(64 - ROWS.bit_length() + 1)).astype(np.int64) for f in features]
+            yield rows, place, groups >> (BRANCH_BITS * level) & (BRANCHES - 1)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, dict]]:
@@ -158,75 +178,88 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, dict]]:
             yield Block.of({k: v.values.to_numpy() if k == "words" else v.as_py() for k, v in row.items() if k != "counts"}), row
 
 
-class ClassModel:
-    """Softmax weights: one line of ``CLASSES`` numbers for each of ``ROWS`` hashed features."""
+def branch_odds(group_total: np.ndarray) -> np.ndarray:
+    """Log share of every branch at each place of the tree, from the totals of its last groups."""
+    odds = []
+    for level in range(LEVELS):
+        # the lowest bits of a group are its first branch
+        totals = group_total.reshape(-1, BRANCHES ** (level + 1)).sum(0).reshape(BRANCHES, -1).T
+        odds.append(np.log(totals / totals.sum(1, keepdims=True)))
+    return np.concatenate(odds).astype(np.float32)
+
 
-    def __init__(self, weights: np.ndarray | None = None):
-        self.weights = np.zeros((ROWS, CLASSES), np.float32) if weights is None else weights.copy()
+class TreeModel:
+    """Softmax weights: one line of ``BRANCHES`` numbers for each of ``ROWS`` hashed features."""
+
+    def __init__(self, odds: np.ndarray, weights: np.ndarray | None = None):
+        self.odds = odds
+        self.weights = np.zeros((ROWS, BRANCHES), np.float32) if weights is None else weights.copy()
         self.seen = np.zeros(ROWS, np.int64)
-        self.sum, self.one = (np.empty((STEP_TOKENS, CLASSES), np.float32) for _ in range(2))
-
-    def unscaled(self, features: list[np.ndarray]) -> np.ndarray:
-        """Class probabilities times a factor, in a buffer that the next call reuses."""
-        total, one = self.sum[: len(features[0])], self.one[: len(features[0])]
-        np.take(self.weights, features[0], axis=0, out=total, mode="clip")
-        for feature in features[1:]:
-            np.take(self.weights, feature, axis=0, out=one, mode="clip")
+        self.sum, self.one = (np.empty((STEP_TOKENS, BRANCHES), np.float32) for _ in range(2))
+
+    def unscaled(self, rows: list[np.ndarray], place: np.ndarray) -> np.ndarray:
+        """Branch probabilities times a factor, in a buffer that the next call reuses."""
+        total, one = self.sum[: len(place)], self.one[: len(place)]
+        np.take(self.odds, place, axis=0, out=total, mode="clip")
+        for row in rows:
+            np.take(self.weights, row, axis=0, out=one, mode="clip")
             total += one
         return np.exp(np.minimum(total, 60, out=total), out=total)
 
     def train(self, block: Block, rng: np.random.Generator) -> None:
-        """One gradient step for every ``STEP_TOKENS`` training tokens."""
+        """One gradient step per level for every ``STEP_TOKENS`` training tokens."""
         places = np.flatnonzero(np.repeat(block.trained, block.sizes))
         flat = self.weights.reshape(-1)
         for at in range(0, len(places), STEP_TOKENS):
-            some = places[at : at + STEP_TOKENS]
-            features, true = [f[some] for f in block.features], block.classes[some]
-            reached = np.cumsum(self.unscaled(features), axis=1, out=self.one[: len(some)])
-            luck = rng.random(len(some), np.float32) * reached[:, -1]
-            drawn = np.minimum((reached < luck[:, None]).sum(1), CLASSES - 1)
-            for feature in features:
-                self.seen += np.bincount(feature, minlength=ROWS)
-                step = (RATE / np.sqrt(CALM + self.seen[feature])).astype(np.float32)
-                np.add.at(flat, feature * CLASSES + true, step)
-                np.subtract.at(flat, feature * CLASSES + drawn, step)
+            for rows, place, true in block.steps(places[at : at + STEP_TOKENS]):
+                reached = np.cumsum(self.unscaled(rows, place), axis=1, out=self.one[: len(place)])
+                luck = rng.random(len(place), np.float32) * reached[:, -1]
+                drawn = np.minimum((reached < luck[:, None]).sum(1), BRANCHES - 1)
+                for row in rows:
+                    np.add.at(self.seen, row, 1)
+                    step = (RATE / np.sqrt(CALM + self.seen[row])).astype(np.float32)
+                    np.add.at(flat, row * BRANCHES + true, step)
+                    np.subtract.at(flat, row * BRANCHES + drawn, step)
 
     def log_probabilities(self, block: Block) -> np.ndarray:
-        """Log10 probability of every token's class."""
-        result = np.empty(len(block.tokens), np.float32)
+        """Log10 probability of every token's group."""
+        result = np.zeros(len(block.tokens))
         for at in range(0, len(result), STEP_TOKENS):
             here = slice(at, at + STEP_TOKENS)
-            odds = self.unscaled([f[here] for f in block.features])
-            result[here] = odds[np.arange(len(odds)), block.classes[here]] / odds.sum(1)
-        return np.log10(result)
+            for rows, place, true in block.steps(here):
+                odds = self.unscaled(rows, place)
+                result[here] += np.log10(odds[np.arange(len(odds)), true] / odds.sum(1))
+        return result
 
 
-def train_round(blocks: DataFrame, weights: np.ndarray) -> np.ndarray:
+def train_round(blocks: DataFrame, odds: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Train on each task's blocks from the same weights, and average the changes."""
-    changes = [f"c{i}" for i in range(CLASSES)]
+    changes = [f"c{i}" for i in range(BRANCHES)]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng = ClassModel(weights), np.random.default_rng(SEED)
+        model, rng = TreeModel(odds, weights), np.random.default_rng(SEED)
         for block, _ in _blocks(batches):
             model.train(block, rng)
         rows = np.flatnonzero(model.seen)
         moved = (model.weights - weights)[rows]
-        columns = [pa.array(rows, pa.int32()), pa.array(model.seen[rows]), *(pa.array(moved[:, i]) for i in range(CLASSES))]
+        columns = [pa.array(rows, pa.int32()), pa.array(model.seen[rows]), *(pa.array(moved[:, i]) for i in range(BRANCHES))]
         yield pa.RecordBatch.from_arrays(columns, ["row", "seen", *changes])
 
     by_task = blocks.mapInArrow(work, "row int, seen long, " + ", ".join(f"{c} float" for c in changes))
-    means = [(F.sum(F.col(c) * F.col("seen")) / F.sum("seen")).cast("float").alias(c) for c in changes]
+    # whole numbers add up to the same sum in any order
+    sums = [F.sum(F.round(F.col(c).cast("double") * F.col("seen") * (1 << FRACTION_BITS)).cast("long")) for c in changes]
+    means = [(total / F.sum("seen") / (1 << FRACTION_BITS)).cast("float").alias(c) for c, total in zip(changes, sums, strict=True)]
     found = by_task.groupBy("row").agg(*means).toPandas()  # ROWS lines at most
     result = weights.copy()
     result[found["row"].to_numpy()] += found[changes].to_numpy(np.float32)
     return result
 
 
-def train_classes(blocks: DataFrame) -> np.ndarray:
-    weights = np.zeros((ROWS, CLASSES), np.float32)
-    first = F.col("block") % FIRST_SHARE == 0
+def train_tree(blocks: DataFrame, odds: np.ndarray) -> np.ndarray:
+    weights = np.zeros((ROWS, BRANCHES), np.float32)
+    first = F.pmod(F.xxhash64("block"), F.lit(FIRST_SHARE)) == 0
     for share in (first, ~first):
-        weights = train_round(blocks.where(share), weights)
+        weights = train_round(blocks.where(share), odds, weights)
     return weights
 
 
@@ -235,16 +268,18 @@ def _text_sums(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array(np.add.reduceat(values, np.cumsum(sizes) - sizes))
 
 
-def class_scores(blocks: DataFrame, weights: np.ndarray, class_total: np.ndarray, common: pd.DataFrame) -> DataFrame:
-    """The blocks without their words, and what each text gets from classes and ``common`` words.
+def group_scores(blocks: DataFrame, weights: np.ndarray, group_total: np.ndarray, common: pd.DataFrame) -> DataFrame:
+    """The blocks without their words, and what each text gets from groups and ``common`` words.
 
-    ``classes`` are log class probabilities over the classes' totals. ``common`` is what the counts of
+    ``groups`` are log group probabilities over the groups' totals. ``common`` is what the counts of
     common words add to those of unseen ones, and ``n_common`` the number of their occurrences.
     """
     common_words, surplus = common["word"].to_numpy(), np.log10(common["n"].to_numpy() + 0.5) - np.log10(0.5)
 
+    odds, log_total = branch_odds(group_total), np.log10(group_total)
+
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ClassModel(weights)
+        model = TreeModel(odds, weights)
         for block, row in _blocks(batches):
             words = row["words"].values.to_numpy()
             places = np.minimum(np.searchsorted(common_words, words), max(len(common_words) - 1, 0))
@@ -252,20 +287,20 @@ def class_scores(blocks: DataFrame, weights: np.ndarray, class_total: np.ndarray
             added = np.zeros(len(words))
             added[found] = surplus[places[found]]
             sums = [
-                _text_sums(model.log_probabilities(block) - np.log10(class_total)[block.classes], block.sizes),
+                _text_sums(model.log_probabilities(block) - log_total[block.groups], block.sizes),
                 _text_sums(added[block.tokens], block.sizes),
                 _text_sums(found[block.tokens].astype(np.int64), block.sizes),
             ]
             kept = [pa.array([row[name].as_py()], row[name].type) for name in names[:5]]
             yield pa.RecordBatch.from_arrays([*kept, *(pa.array([v.to_pylist()], pa.list_(v.type)) for v in sums)], names)
 
-    names = ["block", "doc_ids", "sizes", "trained", "tokens", "classes", "common", "n_common"]
-    schema = "block long, doc_ids array<long>, sizes array<int>, trained array<boolean>, tokens binary, classes array<double>, common array<double>, n_common array<long>"
+    names = ["block", "doc_ids", "sizes", "trained", "tokens", "groups", "common", "n_common"]
+    schema = "block long, doc_ids array<long>, sizes array<int>, trained array<boolean>, tokens binary, groups array<double>, common array<double>, n_common array<long>"
     return blocks.mapInArrow(work, schema)
 
 
 def word_scores(blocks: DataFrame, all_total: float) -> DataFrame:
-    """One row per text from the blocks of ``class_scores`` and the counts of their ``known`` words.
+    """One row per text from the blocks of ``group_scores`` and the counts of their ``known`` words.
 
     A known word is its place in the block, shifted by ``PLACE_SHIFT`` bits, plus its count.
     """
@@ -287,7 +322,7 @@ def word_scores(blocks: DataFrame, all_total: float) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(n_known + row["n_common"].values.to_numpy()),
                     pa.array(log_count - sizes * np.log10(all_total)),
-                    pa.array(log_count + row["classes"].values.to_numpy()),
+                    pa.array(log_count + row["groups"].values.to_numpy()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
@@ -300,18 +335,18 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     blocks = stored(token_blocks(marked), "model-blocks")
     seen = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
     counts = stored(seen.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")), "model-counts")
-    of_class = counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
-    totals = of_class.toPandas()
+    of_group = counts.groupBy(F.col("word").bitwiseAND(GROUPS - 1).alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
+    totals = of_group.toPandas()  # GROUPS lines at most
     n_tokens, n_words = int(totals["n"].sum()), int(totals["words"].sum())
-    class_total = np.full(CLASSES, 0.5)
-    class_total[totals["class"].to_numpy(int)] += totals["n"].to_numpy(float) + 0.5 * totals["words"].to_numpy(float)
+    group_total = np.full(GROUPS, 0.5)
+    group_total[totals["group"].to_numpy(int)] += totals["n"].to_numpy(float) + 0.5 * totals["words"].to_numpy(float)
     common = stored(counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS), "model-common-words")
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
     rare = places.join(F.broadcast(common.select("word")), "word", "left_anti")  # COMMON_WORDS rows at most
     known = F.shiftleft(F.col("place").cast("long"), PLACE_SHIFT) + F.col("n")
     known = rare.join(counts, "word").groupBy("block").agg(F.collect_list(known).alias("known"))
-    classes = class_scores(blocks, train_classes(blocks), class_total, common.toPandas().sort_values("word"))
-    scored = classes.join(known, "block", "left")
+    weights = train_tree(blocks, branch_odds(group_total))
+    scored = group_scores(blocks, weights, group_total, common.toPandas().sort_values("word")).join(known, "block", "left")
     return word_scores(scored, n_tokens + 0.5 * (n_words + 1)).withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 

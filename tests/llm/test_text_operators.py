@@ -27,6 +27,7 @@ from roundlens.llm import (
     sharding,
     token_files,
 )
+from roundlens.llm.text_arrays import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, place string, hash long, size long"
@@ -198,6 +199,54 @@ def test_language_model_counts_and_improves_on_them(documents, texts):
         assert got[i].score < 0
 
 
+def test_language_model_scores_match_a_plain_walk_down_the_tree(documents, texts, monkeypatch):
+    m = language_model
+    weights = np.random.default_rng(3).normal(0, 0.5, (m.ROWS, m.BRANCHES)).astype(np.float32)
+    monkeypatch.setattr(m, "train_tree", lambda blocks, odds: weights)
+    got = {r.doc_id: r.score for r in m.score_texts(documents, m.F.lit(False)).collect()}
+    keys = {i: [*map(int, m.word_keys(split_words(pa.array([t], pa.string())))), int(m.END[0])] for i, t in texts.items()}
+    count = Counter(k for own in keys.values() for k in own)
+    total = np.full(m.GROUPS, 0.5)
+    for key, n in count.items():
+        total[key % m.GROUPS] += n + 0.5
+
+    def mixed(x):
+        return int(m.mix(np.array([x % 2**64], np.uint64))[0])
+
+    for i in [i for i in texts if len(keys[i]) <= 60][:10]:
+        score = 0.0
+        for at, key in enumerate(keys[i]):
+            one, two = (keys[i][at - back] if at >= back else None for back in (1, 2))
+            classes = [0 if k is None else k % m.BRANCHES + 1 for k in (one, two)]
+            context = [mixed((one or 0) + 1), mixed((two or 0) + 2), mixed(classes[0] * (m.BRANCHES + 1) + classes[1] + 3)]
+            reached = np.arange(m.GROUPS)
+            for level in range(m.LEVELS):
+                path = key % m.BRANCHES**level
+                inside = reached[reached % m.BRANCHES**level == path]
+                shares = np.array([total[inside[inside // m.BRANCHES**level % m.BRANCHES == b]].sum() for b in range(m.BRANCHES)])
+                step = mixed(m.TREE_STARTS[level] + path + 1)
+                rows = [((c ^ step) * int(m._SPREAD) % 2**64) * m.ROWS >> 64 for c in context]
+                odds = shares * np.exp(weights[rows].sum(0, dtype=float))
+                score += math.log10(odds[key // m.BRANCHES**level % m.BRANCHES] / odds.sum())
+            score += math.log10((count[key] + 0.5) / total[key % m.GROUPS])
+        assert got[i] == pytest.approx(score, rel=1e-4)
+
+
+def test_language_model_uses_context_and_repeats_its_scores(spark):
+    # made-up texts in which each word is decided by the one before it
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        at = rng.randrange(200)
+        rows.append((i, " ".join(f"w{(at + 7 * k) % 200}" for k in range(60))))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(6, "doc_id")
+    held_out = language_model.fold(language_model.F.col("doc_id")) == 1
+    first, second = (sorted(map(tuple, language_model.score_texts(table, held_out).collect())) for _ in range(2))
+    assert first == second
+    gains = [(r[5] - r[4]) / r[2] for r in first if r[1]]
+    assert np.mean(gains) > 0.5
+
+
 def test_quality_scores_separate_held_out_documents(spark, nothing):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choices(["some", "plain", "words", "of", "prose"], k=90)) + "."
