@@ -2,12 +2,16 @@
 
 A label says that a document is good or bad, not which part makes it so. Each document is therefore a
 bag of passages of ``PASSAGE_WORDS`` words. Every passage is encoded from counts of its characters and
-words, a gated attention layer learns from the document labels which passages matter, and the
+repeats, and from how its words and word pairs lean: towards good or towards bad documents in the training
+sample. A gated attention layer learns from the document labels which passages matter, and the
 document's score comes from the attention-weighted sum of its encoded passages. Whole texts are scored,
 however long, in one pass without a shuffle.
 
 The network is fitted on ``TRAINING_DOCUMENTS`` labelled documents at most, those with the lowest
-seeded hash among documents outside the held-out fifth. Its only inputs are texts.
+seeded hash among documents outside the held-out fifth. Its only inputs are texts. Words and pairs are hashed
+to ``TERMS`` terms. A term's lean is the log ratio of the shares of good and bad documents that hold it. A
+training document is encoded with leans from the other ``PARTS - 1`` parts of the sample, so that its own label
+never reaches its features.
 
 Defined results: a null or empty text is one passage without words and gets a score like any other.
 Labels that are null or belong to no document are ignored. Without any training label every document
@@ -24,14 +28,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundlens.llm.hash_filter import only_members
-from roundlens.llm.tables import read
-from roundlens.llm.text_arrays import ALPHANUMERIC, sliced, split_words
+from roundlens.llm.tables import read, stored
+from roundlens.llm.text_arrays import ALPHANUMERIC, Words, sliced, split_words, window_hashes
 
 PASSAGE_WORDS = 64
 TRAINING_DOCUMENTS = 4_000
 HELD_OUT_FOLD = 0
 FOLDS = 5
 GOOD_FROM = 0.3
+TERMS = 1 << 17
+PARTS = 5
+#: Documents with no lean that are added to a term's own, so that rare terms count little.
+PRIOR_DOCUMENTS = 4
 HIDDEN = 16
 STEPS = 400
 RATE = 0.02
@@ -46,8 +54,47 @@ def fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS
 
 
-def encoded_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One line of features per passage, and for every text where its passages begin."""
+def term_numbers(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The term of every word, and of the pair that it forms with the word before it (0 at a text's first word)."""
+    hashes = words.hashes(fold_case=True)
+    pairs = np.zeros(len(hashes), np.int64)
+    second = words.windows(2) + 1
+    pairs[second] = 1 + (window_hashes(hashes, second - 1, 2) % np.uint64(TERMS - 1)).astype(np.int64)
+    return 1 + (hashes % np.uint64(TERMS - 1)).astype(np.int64), pairs
+
+
+def document_terms(labelled: DataFrame) -> DataFrame:
+    """The distinct terms of every document as rows of ``part``, ``quality`` and ``term``."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced(batches):
+            words = split_words(part.column("text"))
+            held = np.unique(np.concatenate([words.row * TERMS + terms for terms in term_numbers(words)]))
+            row, term = held // TERMS, held % TERMS
+            columns = [part.column(name).take(pa.array(row)) for name in ("part", "quality")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(term)], ["part", "quality", "term"])
+
+    return labelled.mapInArrow(work, "part int, quality int, term long").where("term > 0")
+
+
+def term_leans(labelled: DataFrame) -> np.ndarray:
+    """``PARTS + 1`` lines of leans: line p leaves out part p of the sample, the last line leaves out none."""
+    counts, sizes = np.zeros((PARTS, 2, TERMS), np.float32), np.zeros((PARTS, 2), np.float32)
+    found = document_terms(labelled).groupBy("part", "quality", "term").count().toPandas()  # 2 * PARTS * TERMS rows at most
+    counts[found["part"], found["quality"], found["term"]] = found["count"]
+    documents = labelled.groupBy("part", "quality").count().toPandas()
+    sizes[documents["part"], documents["quality"]] = documents["count"]
+    counts, sizes = (np.concatenate([a.sum(0) - a, a.sum(0)[None]]) for a in (counts, sizes))
+    share = (sizes + 1) / (sizes.sum(1, keepdims=True) + 2)
+    held = counts / share[:, :, None] + PRIOR_DOCUMENTS
+    return np.log(held[:, 1] / held[:, 0])
+
+
+def encoded_passages(texts: pa.Array, leans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One line of features per passage, and for every text where its passages begin.
+
+    ``leans`` has one number per term.
+    """
     words = split_words(texts)
     per_text = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
     first = np.concatenate([[0], np.cumsum(per_text)])
@@ -76,13 +123,16 @@ def encoded_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     features += [between(s, begin, end) for s in same]
     features.append(between(letters[words.end] == letters[words.start], begin, end))
     features.append(between(words.end - words.start, begin, end) / 8)
-    return np.sqrt(np.column_stack(features) / np.maximum(n_words, 1)[:, None]), first
+    shares = np.sqrt(np.column_stack(features) / np.maximum(n_words, 1)[:, None])
+    leaning = [np.concatenate([[0], np.cumsum(leans[terms], dtype=float)]) for terms in term_numbers(words)]
+    return np.column_stack([shares, *((sums[end] - sums[begin]) / np.maximum(n_words, 1) for sums in leaning)]), first
 
 
 class AttentionModel:
     """Encoder, gated attention and output layer, with their gradients."""
 
-    def __init__(self, rows: np.ndarray, seed: int = SEED):
+    def __init__(self, rows: np.ndarray, leans: np.ndarray, seed: int = SEED):
+        self.leans = leans
         rng = np.random.default_rng(seed)
         self.mean, self.scale = rows.mean(0), rows.std(0) + 1e-3
         def draw(*shape: int) -> np.ndarray:
@@ -134,7 +184,7 @@ class AttentionModel:
         return self
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return self.forward(*encoded_passages(texts))["score"]
+        return self.forward(*encoded_passages(texts, self.leans))["score"]
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> AttentionModel | None:
@@ -143,19 +193,25 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> AttentionModel | Non
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches):
-            rows, first = encoded_passages(part.column("text"))
-            lists = pa.ListArray.from_arrays(pa.array(first * rows.shape[1], pa.int32()), pa.array(rows.ravel().astype(np.float32)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), lists], ["doc_id", "quality", "rows"])
+        for batch in sliced(batches):
+            parts = batch.column("part").to_numpy()
+            for p in np.unique(parts):
+                some = batch.take(pa.array(np.flatnonzero(parts == p)))
+                rows, first = encoded_passages(some.column("text"), leans[p])
+                lists = pa.ListArray.from_arrays(pa.array(first * rows.shape[1], pa.int32()), pa.array(rows.ravel().astype(np.float32)))
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("quality"), lists], ["doc_id", "quality", "rows"])
 
     texts = only_members(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id", chosen)
-    labelled = texts.join(chosen, "doc_id").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
-    sample = labelled.mapInArrow(work, "doc_id long, quality int, rows array<float>").toPandas().sort_values("doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    quality = (F.col("quality") > 0).cast("int")
+    labelled = stored(texts.join(chosen, "doc_id").select("doc_id", "text", quality.alias("quality"), part.alias("part")), "quality-sample")
+    leans = term_leans(labelled)
+    sample = labelled.mapInArrow(work, "doc_id long, quality int, rows array<float>").toPandas().sort_values("doc_id", kind="stable")
     if sample.empty:
         return None
-    rows = np.concatenate(sample["rows"].to_list()).astype(float).reshape(-1, len(CHARACTERS) + 4)
+    rows = np.concatenate(sample["rows"].to_list()).astype(float).reshape(-1, len(CHARACTERS) + 6)
     first = np.concatenate([[0], np.cumsum([len(r) for r in sample["rows"]])]) // rows.shape[1]
-    return AttentionModel(rows).fit(rows, first, sample["quality"].to_numpy(float))
+    return AttentionModel(rows, leans[-1]).fit(rows, first, sample["quality"].to_numpy(float))
 
 
 def score_quality(documents: DataFrame, model: AttentionModel | None) -> DataFrame:

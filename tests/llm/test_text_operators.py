@@ -260,6 +260,23 @@ def test_quality_scores_separate_held_out_documents(spark, nothing):
     assert quality_classifier.fit_quality(nothing, marks) is None
 
 
+def test_quality_scores_separate_texts_that_differ_only_in_their_words(spark):
+    # made-up texts: both kinds share length, punctuation and most words, and a fifth of the words tells them apart
+    rng = random.Random(4)
+    made = ["".join(rng.choices("abdeghiklmnorstu", k=5)) for _ in range(600)]
+    shared, own = made[:400], (made[400:500], made[500:])
+
+    def text(kind):
+        return " ".join(rng.choice(own[kind] if rng.random() < 0.2 else shared) for _ in range(150)) + "."
+
+    table = spark.createDataFrame([(i, text(i % 2)) for i in range(600)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    scored = quality_classifier.score_quality(table, quality_classifier.fit_quality(table, marks)).collect()
+    held_out = [r for r in scored if zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
+    good, bad = ([r.score for r in held_out if r.doc_id % 2 == kind] for kind in (1, 0))
+    assert np.mean([g > b for g in good for b in bad]) > 0.95
+
+
 def test_shards_are_even_gapless_and_stable(documents, nothing, texts):
     rows = sharding.shard_documents(documents.where("doc_id <> 72"), 4).collect()
     assert len(rows) == len(texts) - 1
