@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from roundlens.operators.features import FEATURE_COLUMNS, LABEL
 from roundlens.operators.metrics import HIGHER_IS_BETTER, roc_auc, selection_metrics
 from roundlens.sources.notes import Notes
+from roundlens.sources.workdir import stored_rows
 
 log = logging.getLogger(__name__)
 
@@ -232,9 +233,11 @@ def cross_val_score(
     """Fit on all folds but one and score the held-out fold, for every fold.
 
     One row per fold (fold, rows, score) and a row with fold NULL holding
-    the unweighted mean score and the total rows.
+    the unweighted mean score and the total rows. The folds are stored first:
+    fits read them in few tasks, and dealing them out must keep its own many.
     """
     spark = folds.sparkSession
+    folds = stored_rows(folds, "folds")
     sizes = {r["fold"]: r["n"] for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     k_values = sorted(sizes)
     total = sum(sizes.values())

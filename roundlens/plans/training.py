@@ -31,7 +31,7 @@ from roundlens.operators import model as MD
 from roundlens.plans import snapshots as S
 from roundlens.sources.notes import Notes, folder_state
 from roundlens.sources.scans import Telemetry, table_path
-from roundlens.sources.workdir import checkpoint_root, run_folder
+from roundlens.sources.workdir import checkpoint_root, run_folder, stored_rows
 
 IDS = ["demo_file", "tick", "user_name", "attacker_name"]
 # The tables that snapshots, and so the model, are made from.
@@ -212,13 +212,6 @@ def monthly_backtest(dataset: DataFrame, headers: DataFrame, params: dict | None
     return spark.createDataFrame(rows, "month DATE, training_rows BIGINT, test_matches BIGINT, test_rows BIGINT, auc DOUBLE, log_loss DOUBLE")
 
 
-def stored_rows(frame: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """Write rows to a new shared folder and read them back."""
-    path = run_folder(frame.sparkSession, name)
-    frame.write.parquet(path, partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.parquet(path)
-
-
 def win_model_metrics(store: WinModelStore) -> DataFrame:
     """metrics_table rows of the tuned and the baseline model on validation rows."""
     parts = [metrics_of(store.predictions(m)).withColumn("model", F.lit(m)) for m in ("tuned", "baseline")]

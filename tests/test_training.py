@@ -9,6 +9,7 @@ import pytest
 from conftest import scale_dir
 from golden import match_rows, write_tables
 from roundlens import jobs
+from roundlens.operators import features as FT
 from roundlens.operators import model as MD
 from roundlens.plans import training as TR
 from roundlens.sources.notes import Notes
@@ -104,6 +105,15 @@ def test_cross_validation_scores_each_fold_by_a_model_of_the_others(spark, monke
     assert scores == {0: (4, 0.5), 1: (4, 0.5), 2: (4, 0.5), None: (12, 0.5)} and seen == [(8, 8)] * 3
 
 
+def test_folds_are_dealt_out_before_the_few_tasks_of_a_fit_read_them(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 2, i) for i in range(40)], "t_won_round INT, tick INT")
+    plans = []
+    monkeypatch.setattr(MD, "fit_win_model", lambda train, *_: plans.append(train._jdf.queryExecution().toString()))
+    monkeypatch.setattr(MD, "score", lambda _, held: held.selectExpr("*", "1 AS prediction", "0.5D AS probability"))
+    assert MD.cross_val_score(FT.stratified_folds(rows.repartition(8), 4)).count() == 5
+    assert len(plans) == 4 and not any("Window" in plan for plan in plans)
+
+
 def test_codes_are_saved_with_the_model_and_all_tables_are_checked(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "in"), [match_rows("a.dem", "/r/a.dem")])
     codes = jobs.label_encode(spark, folder, str(tmp_path / "model")).collect()
