@@ -77,11 +77,22 @@ def document_terms(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(work, "part int, quality int, term long").where("term > 0")
 
 
+def term_counts(labelled: DataFrame) -> DataFrame:
+    """One row per ``term``: in how many documents of each part and quality it stands."""
+    cells = (
+        F.count_if((F.col("part") == part) & (F.col("quality") == quality)).cast("int").alias(f"{part}-{quality}")
+        for part, quality in np.ndindex(PARTS, 2)
+    )
+    return document_terms(labelled).groupBy("term").agg(*cells)
+
+
 def term_leans(labelled: DataFrame) -> np.ndarray:
     """``PARTS + 1`` lines of leans: line p leaves out part p of the sample, the last line leaves out none."""
     counts, sizes = np.zeros((PARTS, 2, TERMS), np.float32), np.zeros((PARTS, 2), np.float32)
-    found = document_terms(labelled).groupBy("part", "quality", "term").count().toPandas()  # 2 * PARTS * TERMS rows at most
-    counts[found["part"], found["quality"], found["term"]] = found["count"]
+    found = term_counts(labelled).toArrow()  # TERMS rows at most
+    terms = found.column("term").to_numpy()
+    for part, quality in np.ndindex(PARTS, 2):
+        counts[part, quality, terms] = found.column(f"{part}-{quality}").to_numpy()
     documents = labelled.groupBy("part", "quality").count().toPandas()
     sizes[documents["part"], documents["quality"]] = documents["count"]
     counts, sizes = (np.concatenate([a.sum(0) - a, a.sum(0)[None]]) for a in (counts, sizes))

@@ -260,6 +260,15 @@ def test_quality_scores_separate_held_out_documents(spark, nothing):
     assert quality_classifier.fit_quality(nothing, marks) is None
 
 
+def test_terms_are_counted_in_one_row_each(spark):
+    texts = [(0, 1, "one two one"), (0, 0, "two"), (3, 1, "Two"), (3, 1, "one"), (4, 0, None)]
+    rows = quality_classifier.term_counts(spark.createDataFrame(texts, "part int, quality int, text string")).collect()
+    # two words and the pairs "one two" and "two one"
+    assert len(rows) == len({r.term for r in rows}) == 4
+    found = sorted(sorted((name, n) for name, n in r.asDict().items() if n and name != "term") for r in rows)
+    assert found == [[("0-0", 1), ("0-1", 1), ("3-1", 1)], [("0-1", 1)], [("0-1", 1)], [("0-1", 1), ("3-1", 1)]]
+
+
 def test_quality_scores_separate_texts_that_differ_only_in_their_words(spark):
     # made-up texts: both kinds share length, punctuation and most words, and a fifth of the words tells them apart
     rng = random.Random(4)
