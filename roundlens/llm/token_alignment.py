@@ -33,6 +33,8 @@ from roundlens.llm.token_files import TextEncoder, byte_alphabet
 
 SLICE = 1 << 17
 KNOWN_WORDS = 400_000
+#: Linked id pairs at most that every task gets a copy of.
+FREQUENT_PAIRS = 1 << 18
 
 
 class BytePieces:
@@ -201,6 +203,24 @@ def translation_table(links: DataFrame) -> DataFrame:
     return counts.join(counts.groupBy("a").agg(F.max("documents").alias("most")), "a")
 
 
+def with_counts(links: DataFrame, table: DataFrame) -> DataFrame:
+    """Links with their row of the translation table.
+
+    A few frequent pairs make up nearly all links. They are looked up where the links are, so that only links of
+    rare pairs are shuffled, and no pair that stands in most documents lands in one task.
+    """
+    bits = F.length(F.bin("documents"))
+    least, pairs = 64, 0
+    for size in table.groupBy(bits.alias("bits")).count().orderBy(F.desc("bits")).collect():  # 63 rows at most
+        pairs += size["count"]
+        if pairs > FREQUENT_PAIRS:
+            break
+        least = size["bits"]
+    frequent = F.broadcast(table.where(bits >= least))
+    rare = links.join(frequent, ["a", "b"], "left_anti").join(table.where(bits < least), ["a", "b"])
+    return links.join(frequent, ["a", "b"]).unionByName(rare)
+
+
 def alignment_summary(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """What the alignment of every document looks like, and how usual its links are in the corpus.
 
@@ -213,7 +233,7 @@ def alignment_summary(spark: SparkSession, folder: str, tokenizers: str | None =
     aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment-documents")
     links = aligned.select("row", F.inline("links"))
     usual = F.col("documents") == F.col("most")
-    summed = links.join(stored(translation_table(aligned), "alignment-table"), ["a", "b"]).groupBy("row").agg(
+    summed = with_counts(links, stored(translation_table(aligned), "alignment-table")).groupBy("row").agg(
         F.sum("times").alias("n_links"),
         F.sum(F.when(usual, F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("documents")).alias("count_sum"),

@@ -67,5 +67,15 @@ def test_translation_table_counts_documents(aligned):
     assert all(row.most == max(n for (a, _), n in want.items() if a == row.a) for row in table.values())
 
 
+@pytest.mark.parametrize("frequent", [0, 20, 1 << 18])
+def test_links_of_frequent_and_rare_pairs_are_all_counted(spark, aligned, monkeypatch, frequent):
+    monkeypatch.setattr(alignment, "FREQUENT_PAIRS", frequent)
+    table = alignment.translation_table(aligned).cache()
+    links = aligned.selectExpr("doc_id", "inline(links)")
+    want = links.join(table, ["a", "b"]).select("doc_id", "a", "b", "times", "documents", "most")
+    got = alignment.with_counts(links, table).select(*want.columns)
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == links.count() > 20
+
+
 def test_an_empty_table_has_no_alignment(spark):
     assert alignment.aligned_texts(spark.createDataFrame([], "doc_id long, text string"), *PATHS).count() == 0
