@@ -18,6 +18,10 @@ pairs are left. Then only shingles whose documents still belong to several compo
 and only documents outside the largest of these components are compared with the others. No link between two components is
 missed by this, since every pair of theirs is still compared.
 
+**Sketches.** Copies with too many edits have no links, yet share prefixes with their whole group. Each set has a
+sketch, one bit for each of 256 hash values: whether an odd number of its shingles fall there. Two sketches differ
+in at most as many bits as there are shingles in only one of the sets. So most such pairs end where they meet.
+
 Defined results: null and empty texts have no shingles and no links. A text of one to three words is one
 shingle. Documents that share a ``doc_id`` keep the component of their own text. If all documents of a
 component lack an id, so does the component. Additional columns are ignored.
@@ -86,12 +90,17 @@ def _lists(shingles: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))
 
 
-def spreads(shingles: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """How many shingles of each set fall on each of 256 hash values; 127 stands for 127 or more."""
+def spreads(shingles: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """How many shingles of each set fall on each of 256 hash values, 127 standing for 127 or more.
+
+    The second array has the sketches: four numbers with a bit for each hash value, set if the count is odd.
+    """
     rows = np.repeat(np.arange(len(sizes)), sizes)
     counts = np.bincount(rows << 8 | (shingles >> np.uint64(24) & np.uint64(255)).astype(np.int64), minlength=len(sizes) << 8)
     offsets = pa.array(np.arange(0, len(counts) + 1, 256, dtype=np.int32))
-    return pa.ListArray.from_arrays(offsets, pa.array(np.minimum(counts, 127).astype(np.int8)))
+    odd = np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+    sketches = pa.ListArray.from_arrays(pa.array(np.arange(0, len(odd) + 1, 4, dtype=np.int32)), pa.array(odd))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.minimum(counts, 127).astype(np.int8))), sketches
 
 
 def frequency_filters(documents: DataFrame) -> list[HashFilter]:
@@ -144,7 +153,7 @@ def demands(sizes: np.ndarray, least: np.ndarray, first: np.ndarray, partners: n
 
 
 def prefixes(documents: DataFrame, filters: list[HashFilter], similarity: int) -> DataFrame:
-    """``doc_id``, ``node`` (the key of the document's set), its ``size``, ``demand``, ``spread`` and ``prefix``."""
+    """``doc_id``, ``key`` (that of the document's set), its ``size``, ``demand``, ``spread``, ``sketch`` and ``prefix``."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches):
@@ -155,10 +164,11 @@ def prefixes(documents: DataFrame, filters: list[HashFilter], similarity: int) -
             lengths = np.minimum(sizes - least + demand, sizes)
             taken = np.arange(len(shingles)) - np.repeat(first, sizes) < np.repeat(lengths, sizes)
             columns = [part.column("doc_id"), set_keys(shingles, sizes), pa.array(sizes), pa.array(demand)]
-            columns += [spreads(shingles, sizes), _lists(shingles[taken], lengths)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "demand", "spread", "prefix"])
+            columns += [*spreads(shingles, sizes), _lists(shingles[taken], lengths)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "size", "demand", "spread", "sketch", "prefix"])
 
-    return documents.mapInArrow(work, "doc_id long, node binary, size long, demand long, spread array<tinyint>, prefix array<long>")
+    kinds = "doc_id long, key binary, size long, demand long, spread array<tinyint>, sketch array<long>, prefix array<long>"
+    return documents.mapInArrow(work, kinds)
 
 
 def postings(nodes: DataFrame) -> DataFrame:
@@ -176,7 +186,7 @@ def postings(nodes: DataFrame) -> DataFrame:
 
 
 def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node`` and ``set``, all its shingles, of at least the documents whose ``doc_id`` is in ``wanted``."""
+    """``key`` and ``set``, all its shingles, of at least the documents whose ``doc_id`` is in ``wanted``."""
     known = HashFilter.of(wanted, "doc_id")
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,23 +194,23 @@ def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             ids = batch.column("doc_id").to_numpy()
             for part in sliced([batch.filter(pa.array(known.may_hold(ids)))]):
                 shingles, sizes = ordered_sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays([set_keys(shingles, sizes), _lists(shingles, sizes)], ["node", "set"])
+                yield pa.RecordBatch.from_arrays([set_keys(shingles, sizes), _lists(shingles, sizes)], ["key", "set"])
 
-    return documents.mapInArrow(work, "node binary, set array<long>").groupBy("node").agg(F.any_value("set").alias("set"))
+    return documents.mapInArrow(work, "key binary, set array<long>").groupBy("key").agg(F.any_value("set").alias("set"))
 
 
 def possible(pairs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
-    """The pairs without most of those that can't be similar.
+    """The pairs without most of those that can't be similar, with the keys of both sets.
 
     Two sets have at most as many common shingles on a hash value as the smaller of their counts there.
     """
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    some = stored(nodes.select("node", "size", "spread").join(named, "node", "left_semi"), "ngrams-spreads")
-    first, second = (some.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("spread").alias(f"spread_{c}")) for c in "ab")
+    some = stored(nodes.select("node", "key", "size", "spread").join(named, "node", "left_semi"), "ngrams-spreads")
+    first, second = (some.select(F.col("node").alias(c), *(F.col(n).alias(f"{n}_{c}") for n in ("key", "size", "spread"))) for c in "ab")
     both = pairs.select("a", "b").join(first, "a").join(second, "b")
     lower = F.least("size_a", "size_b")
     most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda n, x: n + F.when(x < 127, x.cast("long")).otherwise(lower))
-    return both.where(similar(F.least(most, lower), F.col("size_a") + F.col("size_b"), similarity)).select("a", "b")
+    return both.where(similar(F.least(most, lower), F.col("size_a") + F.col("size_b"), similarity)).select("a", "b", "key_a", "key_b")
 
 
 def similar(common: Column, sizes: Column, similarity: int) -> Column:
@@ -213,8 +223,8 @@ def linked(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similarity:
     pairs = stored(possible(pairs, nodes, similarity), "ngrams-possible")
     wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     sets = whole_sets(documents, wanted)
-    first, second = (sets.select(F.col("node").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    both = pairs.join(first, "a").join(second, "b")
+    first, second = (sets.select(F.col("key").alias(f"key_{c}"), F.col("set").alias(f"set_{c}")) for c in "ab")
+    both = pairs.join(first, "key_a").join(second, "key_b")
     return both.where(similar(F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b"), similarity)).select("a", "b")
 
 
@@ -231,10 +241,8 @@ def promising(a: str, b: str, similarity: int) -> Column:
 
 def pairs_with_centres(members: DataFrame, similarity: int) -> DataFrame:
     """One pair for each set that shares a shingle with another component: with the most typical set among them."""
-    centre = F.struct(*(F.col(name).alias(f"b_{name}") for name in ("node", "class_id", "company", "size", "place", "before")))
-    centres = members.groupBy("shingle").agg(
-        F.max_by(centre, F.struct("company", "node")).alias("centre"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
-    )
+    centre = F.struct(*(F.col(name).alias(f"b_{name}") for name in ("company", "node", "class_id", "size", "place", "before")))
+    centres = members.groupBy("shingle").agg(F.max(centre).alias("centre"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     met = members.join(centres.where("low < high").select("shingle", "centre.*"), "shingle")
     met = met.where((F.col("class_id") != F.col("b_class_id")) & promising("", "b_", similarity))
     return met.groupBy(F.col("node").alias("a")).agg(F.max_by("b_node", F.struct("b_company", "b_node")).alias("b"))
@@ -248,12 +256,19 @@ def open_shingles(members: DataFrame) -> DataFrame:
     return stored(tops.where("classes > 1").select("shingle", F.col("top.class_id").alias("top"), visits.alias("visits")), "ngrams-open")
 
 
-def pairs_between_components(members: DataFrame, shingles: DataFrame, similarity: int) -> DataFrame:
+def alike(a: str, b: str, similarity: int) -> Column:
+    """Whether two sets can be similar enough by their sketches: every differing bit is a shingle in only one of them."""
+    only_one = sum(F.bit_count(F.col(a + "sketch")[i].bitwiseXOR(F.col(b + "sketch")[i])) for i in range(4))
+    sizes = F.col(a + "size") + F.col(b + "size")
+    return similar((sizes - only_one) / 2, sizes, similarity)
+
+
+def pairs_between_components(members: DataFrame, shingles: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """All pairs of sets in different components that share enough of their prefixes to be similar."""
-    rows = members.join(shingles.drop("visits"), "shingle")
+    rows = members.join(nodes.select("node", "sketch"), "node").join(shingles.drop("visits"), "shingle")
     rows = rows.withColumn("in_top", F.col("class_id") == F.col("top")).drop("top", "company")
     a, b = rows.where("not in_top").alias("a"), rows.alias("b")
-    fits = promising("a.", "b.", similarity)
+    fits = promising("a.", "b.", similarity) & alike("a.", "b.", similarity)
     once = F.col("b.in_top") | (F.col("a.node") < F.col("b.node"))
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class_id") != F.col("b.class_id")) & once & fits)
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
@@ -273,26 +288,29 @@ def shingle_components(documents: DataFrame, similarity: int = SIMILARITY) -> Da
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id among all documents that links lead to."""
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     keyed = stored(prefixes(texts, frequency_filters(texts), similarity), "ngrams-prefixes")
-    first = (F.any_value(name).alias(name) for name in ("size", "demand", "spread", "prefix"))
-    nodes = stored(keyed.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *first), "ngrams-nodes")
+    first = (F.any_value(name).alias(name) for name in ("size", "demand", "spread", "sketch", "prefix"))
+    nodes = keyed.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), *first)
+    # short numbers stand for the sets from here on, as each has many rows
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "ngrams-nodes")
     members = postings(nodes)
     n_members, found, complete = members.count(), None, False
     people = members.withColumn("class_id", F.col("node"))
     while not complete:
-        shingles = open_shingles(people)
-        visits = shingles.agg(F.sum("visits")).first()[0] or 0
-        # centres are only worth another round if they link large groups
-        complete = found is not None and (visits <= VISITS * n_members or links.isEmpty())
-        pairs = pairs_between_components(people, shingles, similarity) if complete else pairs_with_centres(people, similarity)
+        if found is not None:
+            shingles = open_shingles(people)
+            visits = shingles.agg(F.sum("visits")).first()[0] or 0
+            # centres are only worth another round if they link large groups
+            complete = visits <= VISITS * n_members or links.isEmpty()
+        pairs = pairs_between_components(people, shingles, nodes, similarity) if complete else pairs_with_centres(people, similarity)
         links = stored(linked(stored(pairs, "ngrams-pairs"), nodes, texts, similarity), "ngrams-links")
         classes = components(links if found is None else links.union(found))
         found = classes.select(F.col("id").alias("a"), F.col("class_id").alias("b"))
         known = classes.withColumnRenamed("id", "node")
         people = stored(members.join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node")), "ngrams-people") if not complete else None
-    grouped = nodes.select("node", "doc_id").join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    grouped = nodes.select("node", "key", "doc_id").join(known, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     lowest = grouped.groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
-    named = stored(grouped.join(lowest, "class_id").select("node", "component_id"), "ngrams-components")
-    result = keyed.select("doc_id", "node", "size").join(named, "node", "left")
+    named = stored(grouped.join(lowest, "class_id").select("key", "component_id"), "ngrams-components")
+    result = keyed.select("doc_id", "key", "size").join(named, "key", "left")
     return result.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         F.col("size").alias("n_shingles"),

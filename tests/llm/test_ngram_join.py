@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from roundlens.llm import ngram_join
 from roundlens.llm.ngram_join import demands, shingle_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,3 +72,20 @@ def test_frequent_prefixes_demand_more_common_shingles():
     partners = np.concatenate([np.zeros(100), np.full(100, 64.0)])
     rare, frequent = demands(sizes, np.array([85, 85]), first, partners)
     assert rare == 1 and frequent > 1
+
+
+def test_copies_with_too_many_edits_are_not_held_against_each_other(spark, monkeypatch):
+    """Sixty made-up copies, most of them a little too different from each other: their sketches tell them apart."""
+    rng = random.Random(5)
+    text = [f"w{i}" for i in range(150)]
+    copies = []
+    for n in range(60):
+        copy = list(text)
+        for place in rng.sample(range(4, 146), 2):
+            copy[place] = f"edit{n}"
+        copies.append((n, " ".join(copy)))
+    compared, linked = [], ngram_join.linked
+    monkeypatch.setattr(ngram_join, "linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    assert found(spark.createDataFrame(copies, "doc_id long, text string")) == expected(copies)
+    # of 1,770 pairs
+    assert compared[-1] < 600
